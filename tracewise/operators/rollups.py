@@ -17,9 +17,9 @@ from tracewise.functions.timewindow import DEFAULT_AS_OF, trailing
 from tracewise.sources.tables import one_per_id
 
 
-def window_calls(traces: DataFrame, as_of=DEFAULT_AS_OF, days: float = 7,
+def window_calls(traces: DataFrame, as_of=DEFAULT_AS_OF, days: float = 0,
                  hours: float = 0, columns: tuple[str, ...] = ()) -> DataFrame:
-    """The calls of a trailing window, projected to ``columns``, one per id."""
+    """The calls of a trailing window of ``days`` plus ``hours``, projected, one per id."""
     cols = ["id", *[c for c in columns if c != "id"]]
     return one_per_id(trailing(traces, as_of, days=days, hours=hours).select(*cols))
 
