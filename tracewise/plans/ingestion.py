@@ -46,11 +46,12 @@ def max_trace_id(frames: list[DataFrame | None]) -> int:
 
 def ingest_batch(spark: SparkSession, feed: DataFrame, departments: DataFrame,
                  use_cases: DataFrame, traces_path: str, quarantine_path: str,
-                 base_traces: DataFrame | None = None) -> None:
+                 base_traces: DataFrame | None = None, id_base: int | None = None) -> None:
     """Validate, resolve and store one batch of feed rows.
 
     Deliveries whose ``seq`` is already stored (accepted or quarantined) are
-    skipped. New trace ids are ``max stored id + seq``.
+    skipped. New trace ids are ``id_base + seq``; by default ``id_base`` is
+    the largest id in ``base_traces`` and the stored table.
     """
     stored = _read_or_none(spark, traces_path, INGESTED_SCHEMA)
     held = _read_or_none(spark, quarantine_path, QUARANTINE_SCHEMA)
@@ -58,7 +59,8 @@ def ingest_batch(spark: SparkSession, feed: DataFrame, departments: DataFrame,
     for done in (stored, held):
         if done is not None:
             records = records.join(done.select("seq"), "seq", "left_anti")
-    id_base = max_trace_id([base_traces, stored])
+    if id_base is None:
+        id_base = max_trace_id([base_traces, stored])
     records = records.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         accepted = with_ts_date(ingest.accepted_traces(records, id_base))
