@@ -234,12 +234,27 @@ def _grid_index(ts_col, first_epoch: int, step_s: int, ceil: bool):
     return (F.ceil(secs) if ceil else F.floor(secs)).cast("bigint")
 
 
+BACKFILL_COLUMNS = ("id", "ts", "model", "status", "latency_ms", "use_case_id", "department_id",
+                    "hallucination_score")
+
+
+def backfill_input(traces: DataFrame, first=DEFAULT_AS_OF, step_hours: int = 1,
+                   baseline_days: int = 7, cluster_hours: int = 24, burst_hours: int = 6,
+                   spike_hours: int = 1) -> DataFrame:
+    """The calls any run of :func:`backfill` can see, projected, one per id."""
+    from tracewise.functions.timewindow import to_instant
+
+    longest_h = max(baseline_days * 24, cluster_hours, burst_hours, spike_hours)
+    recent = trailing(traces, to_instant(first), hours=longest_h + step_hours)
+    return one_per_id(recent.select(*BACKFILL_COLUMNS))
+
+
 def backfill(traces: DataFrame, first=DEFAULT_AS_OF, last=DEFAULT_AS_OF,
              step_hours: int = 1, spike_hours: int = 1, baseline_days: int = 7,
              cluster_hours: int = 24, burst_hours: int = 6, burst_minutes: int = 15,
              spike_z: float = 3, spike_limit: int = 100, cluster_min_n: int = 10,
              cluster_threshold: float = 0.7, burst_min_n: int = 20,
-             burst_rate: float = 0.2) -> DataFrame:
+             burst_rate: float = 0.2, unique_ids: bool = False) -> DataFrame:
     """Findings of a detection run at every grid instant from ``first`` to ``last``.
 
     Equivalent to running :func:`detect` once per instant, but traces are read
@@ -249,6 +264,10 @@ def backfill(traces: DataFrame, first=DEFAULT_AS_OF, last=DEFAULT_AS_OF,
     calls there are. Latency spike candidates are first cut to calls above the
     lowest threshold any run could use. Window lengths must be whole steps and
     ``first`` must lie on the burst bucket grid (whole quarter hours).
+
+    Pass ``unique_ids`` when ``traces`` already holds one row per id (for
+    example a staged copy made with :func:`backfill_input`), which saves a
+    shuffle per detector.
     """
     from tracewise.functions.timewindow import to_instant
 
@@ -267,10 +286,8 @@ def backfill(traces: DataFrame, first=DEFAULT_AS_OF, last=DEFAULT_AS_OF,
         return (df.where(upto >= 0)
                 .withColumn("run", F.explode(F.sequence(F.lit(0).cast("bigint"), hi))))
 
-    longest_h = max(baseline_days * 24, cluster_hours, burst_hours, spike_hours)
-    recent = trailing(traces, t0, hours=longest_h + step_hours)
-    base = one_per_id(recent.select("id", "ts", "model", "status", "latency_ms",
-                                    "use_case_id", "department_id", "hallucination_score"))
+    base = traces if unique_ids else backfill_input(traces, first, step_hours, baseline_days,
+                                                     cluster_hours, burst_hours, spike_hours)
     # Grid step c = ceil((ts - first) / step): for window starts on the grid,
     # ts > as_of_k - W exactly when c > k - W / step.
     base = base.withColumn("c", _grid_index(F.col("ts"), first_epoch, step_s, ceil=True))

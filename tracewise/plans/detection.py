@@ -8,10 +8,12 @@ while different runs append.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tracewise.functions.timewindow import DEFAULT_AS_OF, instant_lit
+from tracewise.functions.timewindow import DEFAULT_AS_OF, instant_lit, to_instant
 from tracewise.operators import anomalies as A
 from tracewise.session import work_dir
 from tracewise.sources.schemas import ANOMALIES
@@ -92,28 +94,32 @@ def read_store(spark: SparkSession, store_path: str) -> DataFrame | None:
 
 
 def persist_findings(spark: SparkSession, findings: DataFrame, store_path: str,
-                     existing: DataFrame | None = None) -> DataFrame:
-    """Write findings (with ``detected_at``) into the log, replacing those runs.
-
-    New ids start above every id in ``existing`` and in the other runs of the
-    store; that maximum is read before writing, so the write never reads the
-    partitions it replaces. Returns the written runs as read back.
+                     run_times: list, existing: DataFrame | None = None) -> DataFrame:
+    """Write findings (stamped ``detected_at``) into the log, replacing those runs.
+
+    Findings are computed once into a staging table, then numbered above
+    every id in ``existing`` and in the other runs of the store (that maximum
+    is read before writing, so the write never reads the partitions it
+    replaces). ``run_times`` are the ``detected_at`` values of the runs being
+    written; they select the runs to replace and to return.
     """
-    runs = findings.select("detected_at").distinct()
+    staging = work_dir(spark, "findings_staging")
+    write_parquet(findings, staging)
+    staged = spark.read.parquet(staging)
+    run_filter = F.col("detected_at").isin([instant_lit(t) for t in run_times])
     maxima = [spark.range(1).select(F.lit(0).cast("bigint").alias("m"))]
     if existing is not None:
         maxima.append(existing.agg(F.max("id").cast("bigint").alias("m")))
     stored = read_store(spark, store_path)
     if stored is not None:
-        others = stored.join(runs, "detected_at", "left_anti")
-        maxima.append(others.agg(F.max("id").cast("bigint").alias("m")))
+        maxima.append(stored.where(~run_filter).agg(F.max("id").cast("bigint").alias("m")))
     union = maxima[0]
     for m in maxima[1:]:
         union = union.unionByName(m)
     id_base = union.agg(F.max("m")).first()[0] or 0
-    numbered = number_findings(findings, id_base).select(*FINDING_STORE_COLUMNS)
+    numbered = number_findings(staged, id_base).select(*FINDING_STORE_COLUMNS)
     write_parquet(numbered, store_path, partition_by=["detected_at"], mode="overwrite")
-    return read_store(spark, store_path).join(runs, "detected_at", "left_semi")
+    return read_store(spark, store_path).where(run_filter)
 
 
 def _store_schema():
@@ -134,7 +140,7 @@ def detect_anomalies(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
     path = store_path or work_dir(spark, "findings")
     findings = A.detect(_traces(spark, tables_dir), as_of) \
         .withColumn("detected_at", instant_lit(as_of))
-    written = persist_findings(spark, findings, path,
+    written = persist_findings(spark, findings, path, [as_of],
                                existing=read_table(spark, tables_dir, "anomalies"))
     return written.select(*A.FINDING_COLUMNS)
 
@@ -147,9 +153,16 @@ def anomaly_backfill(spark: SparkSession, tables_dir: str, first="2026-05-25 01:
     no upper bound). Returns one row per finding with its ``as_of``.
     """
     path = store_path or work_dir(spark, "findings_backfill")
-    findings = A.backfill(_traces(spark, tables_dir), first, last) \
+    # Stage the calls once: the detectors read them four times.
+    staged_path = work_dir(spark, "backfill_input")
+    write_parquet(A.backfill_input(_traces(spark, tables_dir), first), staged_path)
+    staged = spark.read.parquet(staged_path)
+    findings = A.backfill(staged, first, last, unique_ids=True) \
         .withColumn("detected_at", F.col("as_of")).drop("as_of")
-    written = persist_findings(spark, findings, path,
+    start, end = to_instant(first), to_instant(last)
+    runs = [start + timedelta(hours=h)
+            for h in range(int((end - start).total_seconds()) // 3600 + 1)]
+    written = persist_findings(spark, findings, path, runs,
                                existing=read_table(spark, tables_dir, "anomalies"))
     return written.select(F.col("detected_at").alias("as_of"), "kind", "trace_id", "model",
                           "use_case_id", "department_id", "bucket", "score", "severity",
