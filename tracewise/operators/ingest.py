@@ -59,15 +59,20 @@ def _integer(node: Column) -> tuple[Column, Column]:
 
 
 def _money(node: Column) -> tuple[Column, Column]:
-    """(is a valid cost, value rounded half up to 6 places): a number or numeric text."""
+    """(is a valid cost, value rounded half up to 6 places): a number or numeric text.
+
+    A cost that reaches 10000 once rounded is invalid.
+    """
     kind = _kind(node)
     numeric = kind.startswith("DECIMAL") | (kind == "DOUBLE") | (kind == "BIGINT")
     as_text = F.try_variant_get(node, "$", "string")
     text_ok = (kind == "STRING") & as_text.rlike(NUMBER_TEXT)
     exact = F.when(numeric, F.try_variant_get(node, "$", "decimal(38,12)")) \
         .when(text_ok, F.trim(as_text).try_cast("decimal(38,12)"))
-    ok = exact.isNotNull() & (F.abs(exact) < F.lit(COST_LIMIT))
-    return ok, F.when(ok, F.round(exact, 6).cast("decimal(10,6)"))
+    # The stored value must fit decimal(10,6), so the limit applies after rounding.
+    rounded = F.round(exact, 6)
+    ok = rounded.isNotNull() & (F.abs(rounded) < F.lit(COST_LIMIT))
+    return ok, F.when(ok, rounded.cast("decimal(10,6)"))
 
 
 def parse_feed(feed: DataFrame) -> DataFrame:
