@@ -34,12 +34,32 @@ ISO_SECONDS = "yyyy-MM-dd'T'HH:mm:ssxxx"
 Z_SCORE_CAP = Decimal("999.999")
 
 
+def integer_moments(c: str) -> list:
+    """Exact sums (n, s1, s2) of an integer column, additive across any grouping."""
+    x = F.col(c).cast("decimal(38,0)")
+    return [F.count(c).alias("n"), F.sum(x).alias("s1"), F.sum(x * x).alias("s2")]
+
+
+def mean_and_deviation() -> list:
+    """``mu`` and population ``sd`` from exact sums ``n``, ``s1``, ``s2``.
+
+    The variance numerator ``n*s2 - s1^2`` is computed exactly, so results do
+    not depend on partitioning or summation order (and a constant series has
+    ``sd`` exactly 0).
+    """
+    n = F.col("n").cast("decimal(38,0)")
+    var_num = (n * F.col("s2") - F.col("s1") * F.col("s1")).cast("double")
+    n2 = F.col("n").cast("double") * F.col("n").cast("double")
+    return [(F.col("s1").cast("double") / F.col("n")).alias("mu"),
+            F.sqrt(var_num / n2).alias("sd")]
+
+
 def latency_baseline(traces: DataFrame, as_of=DEFAULT_AS_OF, days: float = 7) -> DataFrame:
     """Per model: mean and population deviation of latency over ``ok`` calls."""
     calls = window_calls(traces, as_of, days, columns=("model", "status", "latency_ms"))
     return (calls.where(F.col("status") == "ok")
-            .groupBy("model")
-            .agg(F.avg("latency_ms").alias("mu"), F.stddev_pop("latency_ms").alias("sd")))
+            .groupBy("model").agg(*integer_moments("latency_ms"))
+            .select("model", *mean_and_deviation()))
 
 
 def latency_spikes(traces: DataFrame, as_of=DEFAULT_AS_OF, hours: float = 1,
@@ -295,20 +315,11 @@ def backfill(traces: DataFrame, first=DEFAULT_AS_OF, last=DEFAULT_AS_OF,
     # Latency baseline per (model, run) from exact integer sums.
     wb = baseline_days * 24 // step_hours
     ok_sums = (base.where(F.col("status") == "ok")
-               .groupBy("model", "c")
-               .agg(F.count(F.lit(1)).alias("n"),
-                    F.sum(F.col("latency_ms").cast("decimal(38,0)")).alias("s1"),
-                    F.sum(F.col("latency_ms").cast("decimal(38,0)")
-                          * F.col("latency_ms").cast("decimal(38,0)")).alias("s2")))
-    n_dec = F.col("n").cast("decimal(38,0)")
+               .groupBy("model", "c").agg(*integer_moments("latency_ms")))
     baseline = (fan_out(ok_sums, F.col("c") + wb - 1)
                 .groupBy("model", "run")
                 .agg(F.sum("n").alias("n"), F.sum("s1").alias("s1"), F.sum("s2").alias("s2"))
-                .select("model", "run",
-                        (F.col("s1").cast("double") / F.col("n")).alias("mu"),
-                        F.sqrt(((n_dec * F.col("s2") - F.col("s1") * F.col("s1")).cast("double"))
-                               / (F.col("n").cast("double") * F.col("n").cast("double")))
-                        .alias("sd"))
+                .select("model", "run", *mean_and_deviation())
                 .where(F.col("sd") > 0))
 
     # Spike candidates: only calls above the lowest threshold of any run.

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracewise.operators.ingest import NUMBER_TEXT
+from tracewise.sources.tables import one_per_id
 
 RATIONALE_MAX = 500
 QUALITY_LIMIT = Decimal("10")
@@ -117,7 +118,7 @@ def extract_completion_usage(replies: DataFrame) -> DataFrame:
     Missing usage fields count as 0; cost is rounded half up to 6 places.
     Failed payloads keep ``ok`` false and null fields.
     """
-    answers = replies.where(F.col("role") == "answer").dropDuplicates(["reply_id"])
+    answers = one_per_id(replies.where(F.col("role") == "answer"), "reply_id")
     v = F.try_parse_json("payload")
     text = first_choice_text(F.col("payload"))
     ok = text.isNotNull()
@@ -170,7 +171,7 @@ def score_text(text: Column) -> tuple[Column, Column]:
 
 def score_verdicts(replies: DataFrame) -> DataFrame:
     """Judge payloads as a quality score in 0..1 and a short rationale."""
-    judged = replies.where(F.col("role") == "judge").dropDuplicates(["reply_id"])
+    judged = one_per_id(replies.where(F.col("role") == "judge"), "reply_id")
     quality, rationale = score_text(first_choice_text(F.col("payload")))
     return judged.select("reply_id", "run_id", "model", "prompt_idx",
                          quality.alias("quality_score"), rationale.alias("judge_rationale"))
@@ -191,7 +192,7 @@ def eval_results(runs: DataFrame, replies: DataFrame) -> DataFrame:
     The first successful answer of a task is kept, and the first judge reply
     for the same task supplies the verdict (null when absent or unscored).
     """
-    timing = replies.select("reply_id", "requested_at").dropDuplicates(["reply_id"])
+    timing = one_per_id(replies.select("reply_id", "requested_at"), "reply_id")
     answers = (extract_completion_usage(replies).where(F.col("ok"))
                .join(runs.select(F.col("id").alias("run_id")), "run_id", "left_semi")
                .join(timing, "reply_id"))

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracewise.sources.schemas import TRACE_STATUSES, TRACES
+from tracewise.sources.tables import one_per_id
 
 REQUIRED_TEXT = ("department", "use_case", "user_email", "model", "prompt", "response")
 REQUIRED_INT = ("prompt_tokens", "completion_tokens", "latency_ms")
@@ -81,7 +82,8 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     ``reason`` is ``malformed`` or ``invalid`` for rejected bodies and null
     for bodies that pass validation (name resolution comes later).
     """
-    rows = feed.dropDuplicates(["seq"]).withColumn("__v", F.try_parse_json("body"))
+    rows = one_per_id(feed.select("seq", "received_at", "body"), "seq") \
+        .withColumn("__v", F.try_parse_json("body"))
     v = F.col("__v")
     is_object = _kind(v).startswith("OBJECT")
     node = {name: F.variant_get(v, f"$.{name}", "variant")

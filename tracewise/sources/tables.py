@@ -18,14 +18,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
 
 
-def one_per_id(df: DataFrame, key: str = "id") -> DataFrame:
+def one_per_id(df: DataFrame, key: str = "id", exact_copies: bool = True) -> DataFrame:
     """Keep one row per ``key``.
 
-    Repeated trace rows are exact copies, so any survivor is correct. Callers
-    filter and project first: the shuffle then carries only the window's rows
-    and the columns the query needs.
+    Rows sharing a key in the stored tables are exact copies, so removing
+    duplicate rows is enough: ``distinct`` plans as a hash aggregate that
+    drops copies map-side before the shuffle, where ``dropDuplicates`` on
+    the key would sort all rows twice to pick a first value of each column.
+    Callers filter and project first, so the shuffle carries only the
+    window's rows and the columns the query needs. Pass
+    ``exact_copies=False`` for data where rows sharing a key may differ.
     """
-    return df.dropDuplicates([key])
+    return df.distinct() if exact_copies else df.dropDuplicates([key])
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
