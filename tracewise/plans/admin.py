@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tracewise.operators import dimensions, maintenance
 from tracewise.session import work_dir
 from tracewise.sources.schemas import DEPARTMENTS, USE_CASES
-from tracewise.sources.tables import read_table, with_ts_date, write_parquet
+from tracewise.sources.tables import read_table, with_ts_date, write_by_day, write_parquet
 
 RETENTION_CUTOFF = "2026-05-18 00:00:00"
 
@@ -75,8 +75,7 @@ def retention_purge(spark: SparkSession, tables_dir: str, cutoff=RETENTION_CUTOF
     anomalies = read_table(spark, tables_dir, "anomalies")
     kept_traces, kept_findings, summary = maintenance.retention_split(traces, anomalies, cutoff)
     write_parquet(summary.coalesce(1), f"{out}/summary")
-    (with_ts_date(kept_traces).write.mode("overwrite").partitionBy("ts_date")
-     .parquet(f"{out}/traces"))
+    write_by_day(with_ts_date(kept_traces), f"{out}/traces")
     write_parquet(kept_findings, f"{out}/anomalies")
     return spark.read.parquet(f"{out}/summary").select(
         "table_name", F.col("kept").cast("bigint"), F.col("deleted").cast("bigint"))

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from tracewise.operators import ingest
 from tracewise.session import work_dir
 from tracewise.sources.schemas import TRACES
-from tracewise.sources.tables import one_per_id, read_table, with_ts_date
+from tracewise.sources.tables import one_per_id, read_table, with_ts_date, write_by_day
 
 INGESTED_SCHEMA = T.StructType([T.StructField("seq", T.LongType())] + list(TRACES.fields)
                                + [T.StructField("ts_date", T.DateType())])
@@ -64,7 +64,7 @@ def ingest_batch(spark: SparkSession, feed: DataFrame, departments: DataFrame,
     records = records.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         accepted = with_ts_date(ingest.accepted_traces(records, id_base))
-        accepted.write.mode("append").partitionBy("ts_date").parquet(traces_path)
+        write_by_day(accepted, traces_path, mode="append", files_per_day=1)
         ingest.quarantined(records).write.mode("append").parquet(quarantine_path)
     finally:
         records.unpersist()
@@ -96,7 +96,7 @@ def quarantine_trace_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path)
 
 
-def load_traces(traces: DataFrame, path: str) -> None:
+def load_traces(traces: DataFrame, path: str, files_per_day: int = 8) -> None:
     """Load exported trace history into a day-partitioned traces table.
 
     One row per id (repeated rows are identical copies). Rows breaking a
@@ -105,10 +105,7 @@ def load_traces(traces: DataFrame, path: str) -> None:
     when the job commits, so a failed load leaves the table unchanged, and
     loading the same input again gives the same table.
     """
-    rows = with_ts_date(one_per_id(traces))
-    (rows.repartition("ts_date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("ts_date").parquet(path))
+    write_by_day(with_ts_date(one_per_id(traces)), path, files_per_day=files_per_day)
 
 
 def bulk_load_traces(spark: SparkSession, tables_dir: str, out_path: str | None = None

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tracewise.functions.timewindow import DEFAULT_AS_OF
 from tracewise.operators import rollups
 from tracewise.session import work_dir
-from tracewise.sources.tables import read_table, write_parquet
+from tracewise.sources.tables import read_table, write_by_day
 
 
 def usage_totals(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
@@ -46,8 +46,8 @@ def daily_rollup(spark: SparkSession, tables_dir: str, out_path: str | None = No
     """
     path = out_path or work_dir(spark, "daily_rollup")
     rollup = rollups.daily_rollup(read_table(spark, tables_dir, "traces"))
-    write_parquet(rollup.withColumn("ts_date", rollup["day"].cast("date")), path,
-                  partition_by=["ts_date"])
+    write_by_day(rollup.withColumn("ts_date", rollup["day"].cast("date")), path,
+                 files_per_day=1, spread_col="model")
     return spark.read.parquet(path).select(*rollups.ROLLUP_COLUMNS)
 
 

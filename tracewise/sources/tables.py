@@ -44,3 +44,21 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 def with_ts_date(df: DataFrame, ts: str = "ts", out: str = "ts_date") -> DataFrame:
     """Add the UTC calendar day of ``ts``, the partition key of event tables."""
     return df.withColumn(out, F.to_date(F.col(ts)))
+
+
+def write_by_day(df: DataFrame, path: str, mode: str = "overwrite", files_per_day: int = 8,
+                 day_col: str = "ts_date", spread_col: str = "id") -> None:
+    """Write ``df`` partitioned by day, each day spread over ``files_per_day`` files.
+
+    Rows are shuffled on (day, hash of ``spread_col`` mod ``files_per_day``),
+    so a large day is written by several tasks instead of one and a small
+    day does not leave a file per shuffle partition. Size ``files_per_day``
+    so a file holds a few hundred MB. With ``mode="overwrite"`` only the days
+    present in ``df`` are replaced (dynamic partition overwrite), and files
+    become visible only when the job commits.
+    """
+    spread = F.pmod(F.xxhash64(spread_col), F.lit(files_per_day))
+    writer = df.repartition(F.col(day_col), spread).write.mode(mode)
+    if mode == "overwrite":
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(day_col).parquet(path)

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from tracewise.operators import rollups
 from tracewise.sources.schemas import TRACES
-from tracewise.sources.tables import one_per_id, with_ts_date
+from tracewise.sources.tables import one_per_id, with_ts_date, write_by_day
 
 ROLLUP_PARTITION = "ts_date"
 STORED_TRACES = T.StructType(list(TRACES.fields) + [T.StructField(ROLLUP_PARTITION, T.DateType())])
@@ -22,9 +22,8 @@ STORED_TRACES = T.StructType(list(TRACES.fields) + [T.StructField(ROLLUP_PARTITI
 
 def write_rollup(rollup: DataFrame, path: str) -> None:
     """Write rollup rows into ``path``, replacing only the days they cover."""
-    (rollup.withColumn(ROLLUP_PARTITION, F.col("day").cast("date"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(ROLLUP_PARTITION).parquet(path))
+    write_by_day(rollup.withColumn(ROLLUP_PARTITION, F.col("day").cast("date")), path,
+                 files_per_day=1, spread_col="model")
 
 
 def read_rollup(spark: SparkSession, path: str) -> DataFrame:
@@ -47,7 +46,7 @@ def refresh_daily_rollup(spark: SparkSession, batch: DataFrame, traces_path: str
         .where(F.col(ROLLUP_PARTITION).isin(days))
     fresh = batch.join(stored.select("id"), "id", "left_anti")
     # Materialise the new rows first: the recompute below reads the same days.
-    fresh.write.mode("append").partitionBy(ROLLUP_PARTITION).parquet(traces_path)
+    write_by_day(fresh, traces_path, mode="append")
     touched = spark.read.schema(STORED_TRACES).parquet(traces_path) \
         .where(F.col(ROLLUP_PARTITION).isin(days))
     write_rollup(rollups.daily_rollup(touched), rollup_path)
