@@ -83,3 +83,15 @@ def test_rollups_reconcile_with_totals(spark, traces):
     assert by_model["calls"].sum() == totals["calls"] == by_day["calls"].sum()
     assert abs(by_model["cost"].sum() - totals["cost"]) < 1e-6
     assert abs(by_day["cost"].sum() - totals["cost"]) < 1e-6
+
+
+def test_days_are_utc_whatever_the_session_zone(spark, tables):
+    from tests.helpers import assert_same, duck
+    from tracewise.plans import spend
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        assert_same(spend.cost_by_day(spark, tables), duck(tables), rollups.COST_BY_DAY_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

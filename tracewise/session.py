@@ -54,6 +54,12 @@ def apply_runtime_conf(spark: SparkSession) -> None:
                 pass
 
 
+def ensure_utc(spark: SparkSession) -> None:
+    """Pin the session clock to UTC: days, buckets and labels are all UTC."""
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracewise.session import ensure_utc
 from tracewise.sources.schemas import TABLES
 
 
@@ -14,7 +15,13 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read a stored table with its declared schema (no inference)."""
+    """Read a stored table with its declared schema (no inference).
+
+    A day-partitioned copy (``ts_date=...`` folders) reads the same way and
+    keeps ``ts_date``, which lets trailing windows prune whole days. Event
+    times are UTC, so the session clock is pinned to UTC.
+    """
+    ensure_utc(spark)
     return spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
 
 

@@ -28,6 +28,7 @@ from tracewise.functions.formatting import grade_severity
 from tracewise.operators import anomalies as A
 from tracewise.operators import quota as Q
 from tracewise.operators import rollups
+from tracewise.session import ensure_utc
 from tracewise.sources.schemas import REPORT_REQUESTS, TRACE_FEED, TRACES
 
 LATENESS = "31 hours"
@@ -37,6 +38,7 @@ END_OF_INPUT = datetime(9999, 1, 1, tzinfo=timezone.utc)
 def read_stream(spark: SparkSession, path: str, schema: T.StructType,
                 max_files_per_trigger: int | None = 1) -> DataFrame:
     """Parquet files landing in ``path``, oldest first, with a declared schema."""
+    ensure_utc(spark)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
