@@ -269,6 +269,29 @@ def backfill_input(traces: DataFrame, first=DEFAULT_AS_OF, step_hours: int = 1,
     return one_per_id(recent.select(*BACKFILL_COLUMNS))
 
 
+def _runs_served(partials: DataFrame, keys: list[str], sums: list[str], w: int,
+                 last_run: int) -> DataFrame:
+    """Per group and run k, the sums of partials with step ``c > k - w``.
+
+    ``partials`` hold one row per (group, c). Suffix sums over ``c`` (largest
+    first) give, at bucket c, the total of all buckets from c on. Run k needs
+    the suffix at the smallest bucket ``c >= k - w + 1``; bucket c is that
+    bucket exactly for runs ``prev + w <= k <= c + w - 1`` (``prev`` being
+    the group's previous bucket), so each group yields at most one row per
+    run. Windows are per group over at most one row per step, so a hot group
+    costs no more than any other.
+    """
+    by_c = Window.partitionBy(*keys).orderBy(F.col("c"))
+    suffix = Window.partitionBy(*keys).orderBy(F.col("c").desc()) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    lo = F.greatest(F.coalesce(F.lag("c").over(by_c) + w, F.lit(0)), F.lit(0))
+    hi = F.least(F.col("c") + (w - 1), F.lit(last_run))
+    ranged = partials.select(*keys, *[F.sum(x).over(suffix).alias(x) for x in sums],
+                             lo.cast("bigint").alias("lo"), hi.cast("bigint").alias("hi"))
+    return (ranged.where(F.col("lo") <= F.col("hi"))
+            .select(*keys, *sums, F.explode(F.sequence("lo", "hi")).alias("run")))
+
+
 def backfill(traces: DataFrame, first=DEFAULT_AS_OF, last=DEFAULT_AS_OF,
              step_hours: int = 1, spike_hours: int = 1, baseline_days: int = 7,
              cluster_hours: int = 24, burst_hours: int = 6, burst_minutes: int = 15,
@@ -278,12 +301,15 @@ def backfill(traces: DataFrame, first=DEFAULT_AS_OF, last=DEFAULT_AS_OF,
     """Findings of a detection run at every grid instant from ``first`` to ``last``.
 
     Equivalent to running :func:`detect` once per instant, but traces are read
-    once: calls are summed per grid step (and per quarter hour for bursts),
-    and each partial sum is fanned out to the runs whose window contains it.
-    The fan-out is bounded by (groups x steps x runs), independent of how many
-    calls there are. Latency spike candidates are first cut to calls above the
-    lowest threshold any run could use. Window lengths must be whole steps and
-    ``first`` must lie on the burst bucket grid (whole quarter hours).
+    once. Calls are summed per grid step; because windows have no upper
+    bound, a run's sums are suffix sums over steps, and each group yields at
+    most one row per run (:func:`_runs_served`). Error-burst buckets have the
+    same counts in every run that holds them whole, so thresholds are applied
+    first and only qualifying buckets are matched to runs. Latency spike
+    candidates are cut to calls above the lowest threshold any run uses.
+    Work after the scan is bounded by groups x runs, whatever the traffic.
+    Window lengths must be whole steps and ``first`` must lie on the burst
+    bucket grid (whole quarter hours).
 
     Pass ``unique_ids`` when ``traces`` already holds one row per id (for
     example a staged copy made with :func:`backfill_input`), which saves a
@@ -294,18 +320,11 @@ def backfill(traces: DataFrame, first=DEFAULT_AS_OF, last=DEFAULT_AS_OF,
     t0, t1 = to_instant(first), to_instant(last)
     step_s = step_hours * 3600
     first_epoch = int(t0.timestamp())
-    n_runs = int((t1 - t0).total_seconds()) // step_s + 1
-    last_run = n_runs - 1
+    last_run = int((t1 - t0).total_seconds()) // step_s
 
     def run_time(idx_col):
         return F.timestamp_seconds(F.lit(first_epoch) + idx_col * F.lit(step_s))
 
-    def fan_out(df, upto):
-        """One row per run index 0..min(last_run, upto) (no row when upto < 0)."""
-        hi = F.least(F.lit(last_run).cast("bigint"), upto)
-        return (df.where(upto >= 0)
-                .withColumn("run", F.explode(F.sequence(F.lit(0).cast("bigint"), hi))))
-
     base = traces if unique_ids else backfill_input(traces, first, step_hours, baseline_days,
                                                      cluster_hours, burst_hours, spike_hours)
     # Grid step c = ceil((ts - first) / step): for window starts on the grid,
@@ -313,23 +332,24 @@ def backfill(traces: DataFrame, first=DEFAULT_AS_OF, last=DEFAULT_AS_OF,
     base = base.withColumn("c", _grid_index(F.col("ts"), first_epoch, step_s, ceil=True))
 
     # Latency baseline per (model, run) from exact integer sums.
-    wb = baseline_days * 24 // step_hours
     ok_sums = (base.where(F.col("status") == "ok")
                .groupBy("model", "c").agg(*integer_moments("latency_ms")))
-    baseline = (fan_out(ok_sums, F.col("c") + wb - 1)
-                .groupBy("model", "run")
-                .agg(F.sum("n").alias("n"), F.sum("s1").alias("s1"), F.sum("s2").alias("s2"))
+    baseline = (_runs_served(ok_sums, ["model"], ["n", "s1", "s2"],
+                             baseline_days * 24 // step_hours, last_run)
                 .select("model", "run", *mean_and_deviation())
                 .where(F.col("sd") > 0))
 
-    # Spike candidates: only calls above the lowest threshold of any run.
+    # Spike candidates: only calls above the lowest threshold of any run,
+    # each matched to the runs whose window holds it (k <= c + ws - 1).
     floor_by_model = (baseline.groupBy("model")
                       .agg(F.min(F.col("mu") + F.lit(spike_z) * F.col("sd")).alias("floor")))
     ws = spike_hours // step_hours
     candidates = (base.select("id", "model", "latency_ms", "c")
                   .join(floor_by_model, "model")
                   .where(F.col("latency_ms") > F.col("floor")))
-    spikes = (fan_out(candidates, F.col("c") + ws - 1)
+    upto = F.least(F.col("c") + (ws - 1), F.lit(last_run)).cast("bigint")
+    spikes = (candidates.where(upto >= 0)
+              .withColumn("run", F.explode(F.sequence(F.lit(0).cast("bigint"), upto)))
               .join(baseline, ["model", "run"])
               .withColumn("z", (F.col("latency_ms") - F.col("mu")) / F.col("sd"))
               .where(F.col("z") > spike_z))
@@ -338,46 +358,50 @@ def backfill(traces: DataFrame, first=DEFAULT_AS_OF, last=DEFAULT_AS_OF,
     spike_rows = spike_findings(spikes, carry=("run",))
 
     # Hallucination clusters per (model, use case, run).
-    wc = cluster_hours // step_hours
     score_sums = (base.where(F.col("hallucination_score").isNotNull())
                   .groupBy("model", "use_case_id", "c")
                   .agg(F.count(F.lit(1)).alias("n"),
                        F.sum("hallucination_score").alias("score_sum")))
     clusters = cluster_filter(
-        fan_out(score_sums, F.col("c") + wc - 1)
-        .groupBy("model", "use_case_id", "run")
-        .agg(F.sum("n").alias("n"), F.sum("score_sum").alias("score_sum")),
+        _runs_served(score_sums, ["model", "use_case_id"], ["n", "score_sum"],
+                     cluster_hours // step_hours, last_run),
         cluster_min_n, cluster_threshold)
     cluster_rows = cluster_findings(clusters, carry=("run",))
 
-    # Error bursts: quarter-hour buckets split into "exactly at the bucket
-    # start" and "after it", because a run's window excludes its exact start.
+    # Error bursts. A bucket starting at b is whole in runs k < A and, when b
+    # lies on the run grid, loses only its rows stamped exactly b in run A,
+    # where A = floor((b - first) / step) + W (off the grid it is whole up to A).
     bucket_s = burst_minutes * 60
-    secs = F.unix_micros("ts")
-    bucket_start = F.timestamp_seconds(F.floor(secs / F.lit(bucket_s * 1_000_000)) * bucket_s)
+    bucket_start = F.timestamp_seconds(
+        F.floor(F.unix_micros("ts") / F.lit(bucket_s * 1_000_000)) * bucket_s)
+    failed = F.col("status").isin(*FAILED_STATUSES)
+    after = F.col("ts") > F.col("bucket")
     per_bucket = (base.select("department_id", "status", "ts")
                   .withColumn("bucket", bucket_start)
-                  .withColumn("at_start", F.col("ts") == F.col("bucket"))
-                  .groupBy("department_id", "bucket", "at_start")
-                  .agg(F.count_if(F.col("status").isin(*FAILED_STATUSES)).alias("errs"),
-                       F.count(F.lit(1)).alias("total")))
+                  .groupBy("department_id", "bucket")
+                  .agg(F.count_if(failed).alias("errs"), F.count(F.lit(1)).alias("total"),
+                       F.count_if(failed & after).alias("errs_after"),
+                       F.count_if(after).alias("total_after")))
     wbur = burst_hours // step_hours
-    # A bucket starting at b is inside run k's window when b >= as_of_k - W,
-    # i.e. k <= floor((b - first) / step) + W; rows exactly at b need b > as_of_k - W.
-    b_idx = _grid_index(F.col("bucket"), first_epoch, step_s, ceil=False)
-    b_on_grid = (F.unix_seconds("bucket") - F.lit(first_epoch)) % F.lit(step_s) == 0
-    upto = b_idx + wbur - F.when(F.col("at_start") & b_on_grid, 1).otherwise(0)
-    bursts = burst_filter(
-        fan_out(per_bucket, upto)
-        .groupBy("department_id", "bucket", "run")
-        .agg(F.sum("errs").alias("errs"), F.sum("total").alias("total")),
-        burst_min_n, burst_rate)
-    burst_rows = burst_findings(bursts, carry=("run",))
+    a_idx = _grid_index(F.col("bucket"), first_epoch, step_s, ceil=False) + wbur
+    on_grid = (F.unix_seconds("bucket") - F.lit(first_epoch)) % F.lit(step_s) == 0
+    whole_upto = F.least(a_idx - F.when(on_grid, 1).otherwise(0), F.lit(last_run))
+    whole = (burst_filter(per_bucket, burst_min_n, burst_rate)
+             .where(whole_upto >= 0)
+             .select("department_id", "bucket", "errs", "total",
+                     F.explode(F.sequence(F.lit(0).cast("bigint"), whole_upto.cast("bigint")))
+                     .alias("run")))
+    cut = (burst_filter(per_bucket.select("department_id", "bucket",
+                                          F.col("errs_after").alias("errs"),
+                                          F.col("total_after").alias("total")),
+                        burst_min_n, burst_rate)
+           .where(on_grid & (a_idx >= 0) & (a_idx <= last_run))
+           .withColumn("run", a_idx.cast("bigint")))
+    burst_rows = burst_findings(whole.unionByName(cut), carry=("run",))
 
     findings = spike_rows.unionByName(cluster_rows).unionByName(burst_rows)
     return findings.withColumn("as_of", run_time(F.col("run"))).drop("run")
 
-
 # Reference SQL (DuckDB) stating what the detectors return, over views named
 # like the tables; used to test the Spark plans.
 _AS_OF = "TIMESTAMPTZ '2026-06-01 00:00:00+00'"
