@@ -144,3 +144,22 @@ def test_parse_marks_only_validation_reasons(spark):
     feed = spark.createDataFrame([(1, datetime(2026, 5, 1), "g", "[1, 2]")],
                                  "seq bigint, received_at timestamp, gateway string, body string")
     assert [r["reason"] for r in ingest.parse_feed(feed).collect()] == ["malformed"]
+
+
+def test_split_runs_equal_one_run(spark, tables, tmp_path):
+    feed = read_table(spark, tables, "trace_feed")
+    departments = read_table(spark, tables, "departments")
+    use_cases = read_table(spark, tables, "use_cases")
+    traces = read_table(spark, tables, "traces")
+    whole, parts = tmp_path / "whole", tmp_path / "parts"
+    ingestion.ingest_batch(spark, feed, departments, use_cases, str(whole / "t"),
+                           str(whole / "q"), base_traces=traces)
+    middle = feed.agg({"seq": "median"}).first()[0]
+    for half in (feed.where(feed.seq <= middle), feed.where(feed.seq > middle), feed):
+        ingestion.ingest_batch(spark, half, departments, use_cases, str(parts / "t"),
+                               str(parts / "q"), base_traces=traces)
+    one = sorted((r["seq"], r["id"]) for r in spark.read.parquet(str(whole / "t")).collect())
+    two = sorted((r["seq"], r["id"]) for r in spark.read.parquet(str(parts / "t")).collect())
+    assert one == two
+    base = ingestion.ingest_id_base(spark, str(parts / "t"))
+    assert all(i == base + s for s, i in two) and base >= traces.agg({"id": "max"}).first()[0]

@@ -117,3 +117,35 @@ def test_refresh_touches_only_batch_days(spark, tmp_path):
     want = rollups.daily_rollup(spark.createDataFrame([r for p in parts for r in p], TRACES))
     assert rows_of(first) == rows_of(again) == rows_of(want.select(*first.columns).toPandas())
     assert sorted(os.listdir(f"{rollup_path}/ts_date=2026-05-21")) == untouched
+
+
+def test_stream_ingest_matches_batch(spark, tables, tmp_path):
+    from tracewise.plans import ingestion
+    from tracewise.sources.schemas import TRACE_FEED
+    from tracewise.sources.tables import read_table
+
+    feed = read_table(spark, tables, "trace_feed")
+    departments = read_table(spark, tables, "departments")
+    use_cases = read_table(spark, tables, "use_cases")
+    traces = read_table(spark, tables, "traces")
+    rows = feed.collect()
+    landing = str(tmp_path / "landing")
+    os.makedirs(landing)
+    out = {k: str(tmp_path / k) for k in ("t", "q", "ck")}
+    thirds = [rows[: len(rows) // 3], rows[len(rows) // 3: 2 * len(rows) // 3],
+              rows[2 * len(rows) // 3:] + rows[:20]]
+    for n, part in enumerate(thirds):
+        land(spark, part, TRACE_FEED, landing, n)
+        if n != 1:
+            jobs.start_feed_ingest(spark, jobs.read_stream(spark, landing, TRACE_FEED),
+                                   departments, use_cases, out["t"], out["q"], out["ck"],
+                                   base_traces=traces).awaitTermination()
+    ingestion.ingest_batch(spark, feed, departments, use_cases, str(tmp_path / "bt"),
+                           str(tmp_path / "bq"), base_traces=traces)
+    cols = list(ingestion.ingest.INGESTED_COLUMNS)
+    got = spark.read.parquet(out["t"]).select(*cols).toPandas()
+    want = spark.read.parquet(str(tmp_path / "bt")).select(*cols).toPandas()
+    assert rows_of(got) == rows_of(want)
+    got_q = spark.read.parquet(out["q"]).select("seq", "reason").toPandas()
+    want_q = spark.read.parquet(str(tmp_path / "bq")).select("seq", "reason").toPandas()
+    assert rows_of(got_q) == rows_of(want_q)

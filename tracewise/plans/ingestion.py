@@ -22,7 +22,8 @@ INGESTED_SCHEMA = T.StructType([T.StructField("seq", T.LongType())] + list(TRACE
                                + [T.StructField("ts_date", T.DateType())])
 QUARANTINE_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("received_at", T.TimestampType()),
-    T.StructField("body", T.StringType()), T.StructField("reason", T.StringType())])
+    T.StructField("body", T.StringType()), T.StructField("reason", T.StringType()),
+    T.StructField("received_date", T.DateType())])
 
 
 def _read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
@@ -44,28 +45,60 @@ def max_trace_id(frames: list[DataFrame | None]) -> int:
     return best
 
 
+def ingest_id_base(spark: SparkSession, traces_path: str,
+                   base_traces: DataFrame | None = None) -> int:
+    """The fixed id base of feed ingest into ``traces_path``.
+
+    Taken once, as the largest id in ``base_traces`` and the stored table,
+    when ingest first writes to ``traces_path``, and kept in a small folder
+    next to it (``<traces_path>.id_base``). Every later batch reuses it, so
+    no batch scans the whole id column, and ``base + seq`` stays unique
+    across runs.
+    """
+    side = f"{traces_path.rstrip('/')}.id_base"
+    kept = _read_or_none(spark, side, T.StructType([T.StructField("base", T.LongType())]))
+    if kept is not None:
+        row = kept.first()
+        if row is not None:
+            return int(row["base"])
+    base = max_trace_id([base_traces, _read_or_none(spark, traces_path, INGESTED_SCHEMA)])
+    spark.createDataFrame([(base,)], "base bigint").coalesce(1).write.mode("overwrite") \
+        .parquet(side)
+    return base
+
+
 def ingest_batch(spark: SparkSession, feed: DataFrame, departments: DataFrame,
                  use_cases: DataFrame, traces_path: str, quarantine_path: str,
                  base_traces: DataFrame | None = None, id_base: int | None = None) -> None:
     """Validate, resolve and store one batch of feed rows.
 
     Deliveries whose ``seq`` is already stored (accepted or quarantined) are
-    skipped. New trace ids are ``id_base + seq``; by default ``id_base`` is
-    the largest id in ``base_traces`` and the stored table.
+    skipped. A repeated delivery is an identical row, so it lands on the same
+    UTC day: only the stored days the batch touches are checked, by partition.
+    New trace ids are ``id_base + seq`` (default: :func:`ingest_id_base`).
     """
+    days = [r[0] for r in feed.select(F.to_date("received_at").alias("d")).distinct().collect()]
+    if not days:
+        return
     stored = _read_or_none(spark, traces_path, INGESTED_SCHEMA)
     held = _read_or_none(spark, quarantine_path, QUARANTINE_SCHEMA)
-    records = ingest.feed_records(feed, departments, use_cases)
-    for done in (stored, held):
-        if done is not None:
-            records = records.join(done.select("seq"), "seq", "left_anti")
     if id_base is None:
-        id_base = max_trace_id([base_traces, stored])
+        id_base = ingest_id_base(spark, traces_path, base_traces)
+    records = ingest.feed_records(feed, departments, use_cases)
+    if stored is not None:
+        seen = stored.where(F.col("ts_date").isin(days)).select("seq")
+        records = records.join(seen, "seq", "left_anti")
+    if held is not None:
+        seen = held.where(F.col("received_date").isin(days)).select("seq")
+        records = records.join(seen, "seq", "left_anti")
     records = records.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         accepted = with_ts_date(ingest.accepted_traces(records, id_base))
         write_by_day(accepted, traces_path, mode="append", files_per_day=1)
-        ingest.quarantined(records).write.mode("append").parquet(quarantine_path)
+        rejected = ingest.quarantined(records).withColumn("received_date",
+                                                          F.to_date("received_at"))
+        write_by_day(rejected, quarantine_path, mode="append", files_per_day=1,
+                     day_col="received_date", spread_col="seq")
     finally:
         records.unpersist()
 
@@ -93,7 +126,8 @@ def ingest_trace_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_trace_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected feed deliveries with the first reason that applies."""
     _, quarantine_path = run_feed_ingest(spark, tables_dir)
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path)
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path) \
+        .select("seq", "received_at", "body", "reason")
 
 
 def load_traces(traces: DataFrame, path: str, files_per_day: int = 8) -> None:

@@ -247,15 +247,14 @@ def start_feed_ingest(spark: SparkSession, feed_stream: DataFrame, departments:
     """Validate, resolve and store each micro-batch of the raw feed.
 
     A delivery already stored (by ``seq``) is skipped, within and across
-    micro-batches and restarts. Trace ids are a fixed base, taken when the
-    job starts above every stored id, plus ``seq``.
+    micro-batches and restarts. Trace ids are the target's fixed id base
+    (:func:`tracewise.plans.ingestion.ingest_id_base`) plus ``seq``.
     """
-    from tracewise.plans.ingestion import _read_or_none, INGESTED_SCHEMA, ingest_batch, max_trace_id
+    from tracewise.plans.ingestion import ingest_batch, ingest_id_base
 
     dims_d = departments.cache()
     dims_u = use_cases.cache()
-    stored = _read_or_none(spark, traces_path, INGESTED_SCHEMA)
-    base = max_trace_id([base_traces, stored])
+    base = ingest_id_base(spark, traces_path, base_traces)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         ingest_batch(spark, batch, dims_d, dims_u, traces_path, quarantine_path, id_base=base)
