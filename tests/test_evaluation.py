@@ -164,3 +164,15 @@ def test_generation_and_judging_keep_failures(spark):
     verdicts = inference.judge_completions(tasks, answers, FlakyClient).collect()
     assert len(verdicts) == 3 and all(v["quality_score"] is not None for v in verdicts)
     assert re.match(r"offline verdict", verdicts[0]["judge_rationale"])
+
+
+def test_run_results_order_and_run_delete(spark, tables):
+    runs = read_table(spark, tables, "eval_runs")
+    results = E.eval_results(runs, read_table(spark, tables, "model_replies"))
+    first_run = runs.agg(F.min("id")).first()[0]
+    listed = [(r["prompt_idx"], r["model"]) for r in E.run_results(results, first_run).collect()]
+    assert listed == sorted(listed) and listed
+    kept_runs, kept_results = E.delete_runs(runs, results, runs.where(F.col("id") == first_run))
+    assert kept_runs.where(F.col("id") == first_run).count() == 0
+    assert kept_results.where(F.col("run_id") == first_run).count() == 0
+    assert kept_results.count() == results.where(F.col("run_id") != first_run).count()

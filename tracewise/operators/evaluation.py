@@ -220,6 +220,22 @@ def eval_failures(runs: DataFrame, replies: DataFrame) -> DataFrame:
                     .otherwise(F.lit("bad_reply")).alias("reason")))
 
 
+def run_results(results: DataFrame, run_id: int) -> DataFrame:
+    """One run's stored results, by prompt position then model."""
+    return (results.where(F.col("run_id") == F.lit(run_id))
+            .select("model", "prompt_idx", "response", "latency_ms", "cost_usd",
+                    "quality_score", "judge_rationale")
+            .orderBy("prompt_idx", "model"))
+
+
+def delete_runs(runs: DataFrame, results: DataFrame, run_ids: DataFrame
+                ) -> tuple[DataFrame, DataFrame]:
+    """Runs and results without the runs in ``run_ids`` (column ``id``) and their results."""
+    gone = run_ids.select("id").distinct()
+    return (runs.join(gone, "id", "left_anti"),
+            results.join(gone.withColumnRenamed("id", "run_id"), "run_id", "left_anti"))
+
+
 def leaderboard(results: DataFrame) -> DataFrame:
     """Models of each run ranked by mean judged quality (unscored rows count in ``n``)."""
     return (results.groupBy("run_id", "model")
