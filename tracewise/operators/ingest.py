@@ -30,7 +30,6 @@ COST_LIMIT = Decimal("10000")
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 NUMBER_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
-REASONS = ("malformed", "invalid", "unknown_department", "unknown_use_case")
 
 
 def _kind(node: Column) -> Column:
