@@ -1,10 +1,12 @@
 """Continuous versions of ingest, rollups and detection.
 
-Event time is ``ts``. Rows arrive up to 30 hours late, so stateful operators
-use a 31-hour watermark: nothing that late is dropped, and state for older
-windows is released. Repeated trace rows are exact copies (same id and ts),
-so ``dropDuplicates(["id", "ts"])`` counts each call once while keeping its
-state bounded by the watermark.
+Event time is ``ts``. Jobs without windows (the rollup, latency spikes, feed
+ingest) keep no watermark: each micro-batch checks its ids against those
+recorded for the days it touches, so no row is ever dropped for lateness and
+copies count once. Windowed detectors must decide when a window is final:
+rows arrive up to 30 hours late, so they use a 31-hour watermark, and
+``dropDuplicates(["id", "ts"])`` counts each call once with state bounded by
+that watermark.
 
 A bounded replay ends with an *end-of-input marker*: one row with a null id
 and a far-future ``ts`` (see :func:`write_end_marker`). It only advances the
@@ -18,6 +20,7 @@ from collections.abc import Callable
 from datetime import datetime, timezone
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +32,7 @@ from tracewise.operators import anomalies as A
 from tracewise.operators import quota as Q
 from tracewise.operators import rollups
 from tracewise.session import ensure_utc
+from tracewise.sources.tables import with_ts_date
 from tracewise.sources.schemas import TRACES
 
 LATENESS = "31 hours"
@@ -65,27 +69,68 @@ def _calls(stream: DataFrame, *columns: str) -> DataFrame:
 # Rollup
 # ---------------------------------------------------------------------------
 
-def stream_rollup_deltas(stream: DataFrame) -> DataFrame:
-    """Per micro-batch, additive rollup sums of the calls seen for the first time."""
-    return _calls(stream, "department_id", "model", "total_tokens", "cost_usd", "latency_ms",
-                  "hallucination_score")
+ROLLUP_INPUT = ("id", "ts", "department_id", "model", "total_tokens", "cost_usd", "latency_ms",
+                "hallucination_score")
+
+
+def first_sightings(batch: DataFrame, batch_id: int, seen_path: str,
+                    columns: tuple[str, ...]) -> DataFrame:
+    """Rows of a micro-batch whose id no earlier micro-batch has recorded.
+
+    Copies are exact, so ``distinct`` removes repeats within the batch. Ids
+    recorded earlier are read from ``seen_path`` only for the UTC days the
+    batch touches (a copy lands on the same day as its original), and only
+    from earlier batches, so a replayed batch sees the same input again.
+    Nothing is dropped for lateness.
+    """
+    rows = with_ts_date(batch.where(F.col("id").isNotNull()).select(*columns).distinct())
+    days = [r[0] for r in rows.select("ts_date").distinct().collect()]
+    seen = _read_or_none(batch.sparkSession, seen_path)
+    if seen is not None and days:
+        earlier = seen.where(F.col("ts_date").isin(days) & (F.col("batch_id") < batch_id))
+        rows = rows.join(earlier.select("id"), "id", "left_anti")
+    return rows
+
+
+def record_sightings(rows: DataFrame, batch_id: int, seen_path: str) -> None:
+    """Record the ids of ``rows`` as seen by ``batch_id`` (rewritten if the batch replays)."""
+    (rows.select("id", "ts_date", F.lit(batch_id).alias("batch_id"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("ts_date", "batch_id").parquet(seen_path))
+
+
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except Exception:  # nothing written yet
+        return None
 
 
 def start_daily_rollup(stream: DataFrame, deltas_path: str, checkpoint: str,
-                       trigger: dict | None = None) -> StreamingQuery:
+                       trigger: dict | None = None, seen_path: str | None = None
+                       ) -> StreamingQuery:
     """Keep the daily rollup current from a trace stream.
 
-    Each micro-batch appends the additive sums of its new calls under its own
-    batch folder (rewritten if the batch is replayed), so counts are exact
-    once and late rows land in their own day. :func:`read_daily_rollup`
-    folds the deltas into the published rollup.
+    Each micro-batch sums its first sightings (see :func:`first_sightings`)
+    into additive per-(day, department, model) deltas under its own batch
+    folder, then records their ids. A replayed batch rewrites both, so every
+    call counts exactly once, late rows in their own day.
+    :func:`read_daily_rollup` folds the deltas into the published rollup.
     """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        partials = rollups.rollup_partials(batch).withColumn("batch_id", F.lit(batch_id))
-        (partials.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(deltas_path))
+    seen = seen_path or f"{deltas_path.rstrip('/')}.seen"
 
-    return (stream_rollup_deltas(stream).writeStream.foreachBatch(write)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fresh = first_sightings(batch, batch_id, seen, ROLLUP_INPUT) \
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            partials = rollups.rollup_partials(fresh).withColumn("batch_id", F.lit(batch_id))
+            (partials.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch_id").parquet(deltas_path))
+            record_sightings(fresh, batch_id, seen)
+        finally:
+            fresh.unpersist()
+
+    return (stream.writeStream.foreachBatch(write)
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
 
@@ -131,17 +176,42 @@ def stream_hallucination_clusters(stream: DataFrame, length: str = "24 hours",
                     "model", "use_case_id", "n", "score_sum"), min_n, threshold)
 
 
-def stream_latency_spikes(stream: DataFrame, baseline: DataFrame, z: float = 3) -> DataFrame:
-    """Every arriving call more than ``z`` deviations above a fixed per-model baseline.
+SPIKE_COLUMNS = ("id", "ts", "model", "latency_ms", "mu", "sd", "z")
 
-    The baseline is a small snapshot (one row per model) joined to the stream
-    as a static side.
-    """
+
+def spikes_of(rows: DataFrame, baseline: DataFrame, z: float = 3) -> DataFrame:
+    """Calls more than ``z`` deviations above a fixed per-model baseline (one row per model)."""
     fixed = baseline.where(F.col("sd") > 0).select("model", "mu", "sd")
-    return (_calls(stream, "model", "latency_ms").join(fixed, "model")
+    return (rows.join(fixed, "model")
             .withColumn("z", (F.col("latency_ms") - F.col("mu")) / F.col("sd"))
-            .where(F.col("z") > z)
-            .select("id", "ts", "model", "latency_ms", "mu", "sd", "z"))
+            .where(F.col("z") > z))
+
+
+def start_latency_spikes(stream: DataFrame, baseline: DataFrame, out_path: str,
+                         checkpoint: str, z: float = 3, trigger: dict | None = None
+                         ) -> StreamingQuery:
+    """Score every arriving call against a fixed baseline; append each spike once.
+
+    Calls already scored by an earlier micro-batch (a copy arriving later)
+    are skipped, whatever their lateness.
+    """
+    seen = f"{out_path.rstrip('/')}.seen"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fresh = first_sightings(batch, batch_id, seen, ("id", "ts", "model", "latency_ms")) \
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            (spikes_of(fresh, baseline, z).select(*SPIKE_COLUMNS)
+             .withColumn("batch_id", F.lit(batch_id))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch_id").parquet(out_path))
+            record_sightings(fresh, batch_id, seen)
+        finally:
+            fresh.unpersist()
+
+    return (stream.writeStream.foreachBatch(write)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
 
 
 STREAM_FINDING_COLUMNS = ("kind", "trace_id", "model", "use_case_id", "department_id",
@@ -213,11 +283,28 @@ def start_detection(stream_factory: Callable[[], DataFrame], baseline: DataFrame
     """Run the three streaming detectors, appending graded findings as they fire.
 
     Each detector is its own query with its own checkpoint; all append to the
-    same findings folder.
+    same findings folder. Spikes need no window, so that leg scores first
+    sightings per micro-batch and drops nothing for lateness; the windowed
+    legs emit a window once the watermark passes it.
     """
     queries = []
+    spikes_out = f"{findings_path}/detector=spikes"
+    append_spikes = append_to_findings(spikes_out)
+    seen = f"{findings_path.rstrip('/')}.seen"
+
+    def spikes(batch: DataFrame, batch_id: int) -> None:
+        fresh = first_sightings(batch, batch_id, seen, ("id", "ts", "model", "latency_ms")) \
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            append_spikes(spike_stream_findings(spikes_of(fresh, baseline)), batch_id)
+            record_sightings(fresh, batch_id, seen)
+        finally:
+            fresh.unpersist()
+
+    queries.append(stream_factory().writeStream.foreachBatch(spikes)
+                   .option("checkpointLocation", f"{checkpoint_dir}/spikes")
+                   .trigger(**(trigger or {"availableNow": True})).start())
     plans = {
-        "spikes": spike_stream_findings(stream_latency_spikes(stream_factory(), baseline)),
         "clusters": cluster_stream_findings(stream_hallucination_clusters(stream_factory())),
         "bursts": burst_stream_findings(stream_error_bursts(stream_factory())),
     }
@@ -290,8 +377,10 @@ def _quota_step(limit: int, window_s: int):
         if state.exists:
             last = max(last, int(state.get[1]))
         state.update((list(kept), last))
-        # Idle state is dropped once event time passes the last request by a window.
-        state.setTimeoutTimestamp(last // 1000 + window_s * 1000)
+        # Idle state is dropped once event time passes the last request by a
+        # window (never earlier than the current watermark allows).
+        expire_ms = last // 1000 + window_s * 1000
+        state.setTimeoutTimestamp(max(expire_ms, state.getCurrentWatermarkMs() + 1))
         yield pd.DataFrame({"request_id": rows["request_id"], "client_key": key[0],
                             "admitted": admitted,
                             "retry_after_s": pd.array(retry, dtype="Int32")})
@@ -303,7 +392,10 @@ def stream_quota_admission(requests: DataFrame, limit: int = Q.DEFAULT_LIMIT,
     """Quota decisions on a request stream, with at most ``limit`` times of state per client.
 
     Assumes each client's requests arrive in time order across micro-batches
-    (the log is written in time order).
+    (the log is written in time order); idle state expires an hour of event
+    time after a client's last request. Requests arriving more than the
+    one-hour watermark behind the newest request seen are behind the state
+    already expired and are not decided.
     """
     keyed = (requests.withWatermark("ts", "1 hour")
              .select("request_id", Q.client_key().alias("client_key"), "provider_rejected", "ts",
