@@ -149,3 +149,29 @@ def test_stream_ingest_matches_batch(spark, tables, tmp_path):
     got_q = spark.read.parquet(out["q"]).select("seq", "reason").toPandas()
     want_q = spark.read.parquet(str(tmp_path / "bq")).select("seq", "reason").toPandas()
     assert rows_of(got_q) == rows_of(want_q)
+
+
+def test_windowless_streams_are_exact_in_any_arrival_order(spark, odd_tables, tmp_path):
+    """The odd copy of traces arrives shuffled, hundreds of hours out of order."""
+    from tracewise.operators import anomalies as detectors
+    from tracewise.sources.tables import read_table
+
+    traces = read_table(spark, odd_tables, "traces")
+    rows = traces.collect()
+    landing = str(tmp_path / "landing")
+    os.makedirs(landing)
+    baseline = detectors.latency_baseline(traces, days=7).cache()
+    out = {k: str(tmp_path / k) for k in ("deltas", "spikes", "ck1", "ck2")}
+    for n in range(3):
+        land(spark, rows[n::3], TRACES, landing, n)
+        jobs.start_daily_rollup(jobs.read_stream(spark, landing, TRACES), out["deltas"],
+                                out["ck1"]).awaitTermination()
+        jobs.start_latency_spikes(jobs.read_stream(spark, landing, TRACES), baseline,
+                                  out["spikes"], out["ck2"]).awaitTermination()
+    got = jobs.read_daily_rollup(spark, out["deltas"]).toPandas()
+    want = rollups.daily_rollup(traces).select(*got.columns).toPandas()
+    assert rows_of(got) == rows_of(want)
+    spikes = spark.read.parquet(out["spikes"]).select(*jobs.SPIKE_COLUMNS).toPandas()
+    once = traces.select("id", "ts", "model", "latency_ms").distinct()
+    expected = jobs.spikes_of(once, baseline).select(*jobs.SPIKE_COLUMNS).toPandas()
+    assert rows_of(spikes) == rows_of(expected) and len(spikes) > 0
