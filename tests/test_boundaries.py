@@ -8,11 +8,13 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tests.helpers import rows_of
 from tracewise.functions.formatting import compact_count, grade_severity, thousands, usd_text
 from tracewise.operators import anomalies as A
 from tracewise.operators import reports as R
 from tracewise.operators import rollups
 from tracewise.sources.schemas import TRACES
+from tracewise.sources.tables import read_table
 
 AS_OF = datetime(2026, 6, 1, tzinfo=timezone.utc)
 
@@ -154,3 +156,23 @@ def test_daily_bars_marks(spark):
     got = R.daily_spend_report(frame(spark, rows), AS_OF).collect()
     assert [r["marked"] for r in got] == [True, False, True, False, True]
     assert max(r["relative"] for r in got) == 1.0
+
+
+def test_backfill_rejects_instants_off_its_grid(spark):
+    rows = frame(spark, [trace(1, AS_OF)])
+    with pytest.raises(ValueError):
+        A.backfill(rows, "2026-05-31 10:07:00", "2026-06-01 00:00:00")
+    with pytest.raises(ValueError):
+        A.backfill(rows, "2026-05-31 10:00:00", "2026-06-01 00:00:00", step_hours=5)
+
+
+def test_backfill_equals_single_runs(spark, tables):
+    traces = read_table(spark, tables, "traces")
+    runs = ["2026-05-31 18:00:00", "2026-05-31 19:00:00", "2026-06-01 00:00:00"]
+    replay = A.backfill(traces, runs[0], runs[-1])
+    for as_of in (runs[0], runs[-1]):
+        once = A.detect(traces, as_of).drop("context").toPandas()
+        got = replay.where(F.col("as_of") == F.lit(datetime.fromisoformat(as_of)
+                                                    .replace(tzinfo=timezone.utc)))
+        got = got.select(*once.columns).toPandas()
+        assert rows_of(got) == rows_of(once)

@@ -321,6 +321,11 @@ def backfill(traces: DataFrame, first=DEFAULT_AS_OF, last=DEFAULT_AS_OF,
     step_s = step_hours * 3600
     first_epoch = int(t0.timestamp())
     last_run = int((t1 - t0).total_seconds()) // step_s
+    if t0.timestamp() % (burst_minutes * 60) or last_run < 0:
+        raise ValueError("first must lie on the burst bucket grid and not after last")
+    for hours in (baseline_days * 24, cluster_hours, burst_hours, spike_hours):
+        if hours % step_hours:
+            raise ValueError("every window must be a whole number of steps")
 
     def run_time(idx_col):
         return F.timestamp_seconds(F.lit(first_epoch) + idx_col * F.lit(step_s))
