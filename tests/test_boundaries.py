@@ -176,3 +176,30 @@ def test_backfill_equals_single_runs(spark, tables):
                                                     .replace(tzinfo=timezone.utc)))
         got = got.select(*once.columns).toPandas()
         assert rows_of(got) == rows_of(once)
+
+
+@pytest.mark.parametrize("refusals,nulls,expected", [(4, 0, None), (5, 0, "info"),
+                                                     (4, 3, None), (10, 0, "warn")])
+def test_refusal_storm_thresholds(spark, refusals, nulls, expected):
+    t = datetime(2026, 5, 31, 20, 10, tzinfo=timezone.utc)
+    rows = [trace(i, t, refusal=True if i < refusals else (None if i < refusals + nulls else False))
+            for i in range(20)]
+    rows.append(trace(99, t, status="error", refusal=True))
+    found = A.refusal_storms(frame(spark, rows), AS_OF).collect()
+    assert [r["severity"] for r in found] == ([] if expected is None else [expected])
+    if found:
+        assert found[0]["total"] == 20
+
+
+def test_group_outliers_are_strictly_above_three_deviations(spark):
+    """One outlier among n equal values has z = sqrt(n - 1), whatever its size."""
+    t = AS_OF - timedelta(days=1)
+
+    def flagged(n):
+        rows = [trace(i, t, latency_ms=100) for i in range(n - 1)]
+        rows.append(trace(500, t, latency_ms=900))
+        got = A.group_outliers(frame(spark, rows), AS_OF).where(F.col("metric") == "latency_ms")
+        return [(r["id"], round(r["z"], 6), r["severity"]) for r in got.collect()]
+
+    assert flagged(9) == []
+    assert flagged(11) == [(500, round(10 ** 0.5, 6), "info")]

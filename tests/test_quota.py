@@ -78,3 +78,14 @@ def test_sessions_split_only_on_long_gaps(spark):
         "floor(unix_micros(ts) / 3600000000) AS hour")
     sessions = {r["hour"]: r["session"] for r in quota.sessions(keyed, 3600).collect()}
     assert len(set(sessions.values())) == 2
+
+
+def test_retry_is_truncated_toward_zero(spark):
+    # Addresses made up for the test.
+    offsets = [0.0, 1.0, 2.0, 3599.5, 3600.0, 3600.25]
+    rows = [(i, START + timedelta(seconds=s), None, "192.0.2.77", False)
+            for i, s in enumerate(offsets)]
+    got = sorted((r["request_id"], r["admitted"], r["retry_after_s"])
+                 for r in quota.quota_admission(requests(spark, rows)).collect())
+    assert got == [(0, True, None), (1, True, None), (2, True, None), (3, False, 0),
+                   (4, False, 0), (5, True, None)]
