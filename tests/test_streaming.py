@@ -175,3 +175,33 @@ def test_windowless_streams_are_exact_in_any_arrival_order(spark, odd_tables, tm
     once = traces.select("id", "ts", "model", "latency_ms").distinct()
     expected = jobs.spikes_of(once, baseline).select(*jobs.SPIKE_COLUMNS).toPandas()
     assert rows_of(spikes) == rows_of(expected) and len(spikes) > 0
+
+
+def test_windowed_streams_with_open_windows_are_exact_in_any_order(spark, odd_tables, tmp_path):
+    """With windows held open until the end marker, shuffled arrival gives the batch answer."""
+    from tests.helpers import duck
+    from tracewise.sources.tables import read_table
+
+    rows = read_table(spark, odd_tables, "traces").collect()
+    landing = str(tmp_path / "landing")
+    os.makedirs(landing)
+    out = str(tmp_path / "bursts")
+    for n in range(3):
+        land(spark, rows[n::3], TRACES, landing, n)
+    jobs.write_end_marker(spark, str(tmp_path / "marker"))
+    marker = [f for f in os.listdir(tmp_path / "marker") if f.endswith(".parquet")][0]
+    os.rename(tmp_path / "marker" / marker, f"{landing}/0003.parquet")
+    os.utime(f"{landing}/0003.parquet", (1_700_000_003, 1_700_000_003))
+    plan = jobs.stream_error_bursts(jobs.read_stream(spark, landing, TRACES),
+                                    lateness="3650 days")
+    jobs.start_to_folder(plan, out, str(tmp_path / "ck")).awaitTermination()
+    got = spark.read.parquet(out).select("department_id", "bucket", "errs", "total").toPandas()
+    want = duck(odd_tables).execute("""
+        SELECT department_id,
+               (to_timestamp(floor(epoch(ts) / 900) * 900) AT TIME ZONE 'UTC') AS bucket,
+               count(*) FILTER (WHERE status IN ('error', 'timeout'))::BIGINT AS errs,
+               count(*)::BIGINT AS total
+        FROM (SELECT DISTINCT * FROM traces) t GROUP BY 1, 2
+        HAVING count(*) >= 20
+           AND count(*) FILTER (WHERE status IN ('error', 'timeout')) > 0.2 * count(*)""").df()
+    assert rows_of(got) == rows_of(want) and len(got) > 0

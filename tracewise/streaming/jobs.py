@@ -57,9 +57,9 @@ def write_end_marker(spark: SparkSession, path: str, schema: T.StructType = TRAC
     spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(path)
 
 
-def _calls(stream: DataFrame, *columns: str) -> DataFrame:
-    """Calls of a trace stream, each id once, late rows kept (marker dropped)."""
-    return (stream.withWatermark("ts", LATENESS)
+def _calls(stream: DataFrame, *columns: str, lateness: str = LATENESS) -> DataFrame:
+    """Calls of a trace stream, each id once, rows up to ``lateness`` late kept (marker dropped)."""
+    return (stream.withWatermark("ts", lateness)
             .dropDuplicates(["id", "ts"])
             .where(F.col("id").isNotNull())
             .select("id", "ts", *columns))
@@ -153,9 +153,15 @@ def read_daily_rollup(spark: SparkSession, deltas_path: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def stream_error_bursts(stream: DataFrame, bucket: str = "15 minutes", min_n: int = 20,
-                        rate: float = 0.2) -> DataFrame:
-    """Department quarter-hours with a failure rate above ``rate``, each emitted once when final."""
-    counts = (_calls(stream, "department_id", "status")
+                        rate: float = 0.2, lateness: str = LATENESS) -> DataFrame:
+    """Department quarter-hours with a failure rate above ``rate``, each emitted once when final.
+
+    A window is final once the newest event time seen is ``lateness`` past
+    its end. For a bounded replay in unknown order, a lateness longer than
+    the replayed history keeps every window open until the end-of-input
+    marker, so each is emitted once with all its rows.
+    """
+    counts = (_calls(stream, "department_id", "status", lateness=lateness)
               .groupBy("department_id", F.window("ts", bucket).alias("w"))
               .agg(F.count_if(F.col("status").isin(*A.FAILED_STATUSES)).alias("errs"),
                    F.count(F.lit(1)).alias("total")))
@@ -165,9 +171,12 @@ def stream_error_bursts(stream: DataFrame, bucket: str = "15 minutes", min_n: in
 
 def stream_hallucination_clusters(stream: DataFrame, length: str = "24 hours",
                                   slide: str = "1 hour", min_n: int = 10,
-                                  threshold: float = 0.7) -> DataFrame:
-    """(window, model, use case) with at least ``min_n`` scored calls averaging above ``threshold``."""
-    sums = (_calls(stream, "model", "use_case_id", "hallucination_score")
+                                  threshold: float = 0.7, lateness: str = LATENESS) -> DataFrame:
+    """(window, model, use case) with at least ``min_n`` scored calls averaging above ``threshold``.
+
+    Windows become final as in :func:`stream_error_bursts`.
+    """
+    sums = (_calls(stream, "model", "use_case_id", "hallucination_score", lateness=lateness)
             .where(F.col("hallucination_score").isNotNull())
             .groupBy(F.window("ts", length, slide).alias("w"), "model", "use_case_id")
             .agg(F.count(F.lit(1)).alias("n"), F.sum("hallucination_score").alias("score_sum")))
