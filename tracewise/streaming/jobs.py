@@ -288,7 +288,8 @@ def start_to_folder(df: DataFrame, path: str, checkpoint: str,
 
 def start_detection(stream_factory: Callable[[], DataFrame], baseline: DataFrame,
                     findings_path: str, checkpoint_dir: str,
-                    trigger: dict | None = None) -> list[StreamingQuery]:
+                    trigger: dict | None = None, lateness: str = LATENESS
+                    ) -> list[StreamingQuery]:
     """Run the three streaming detectors, appending graded findings as they fire.
 
     Each detector is its own query with its own checkpoint; all append to the
@@ -314,8 +315,9 @@ def start_detection(stream_factory: Callable[[], DataFrame], baseline: DataFrame
                    .option("checkpointLocation", f"{checkpoint_dir}/spikes")
                    .trigger(**(trigger or {"availableNow": True})).start())
     plans = {
-        "clusters": cluster_stream_findings(stream_hallucination_clusters(stream_factory())),
-        "bursts": burst_stream_findings(stream_error_bursts(stream_factory())),
+        "clusters": cluster_stream_findings(
+            stream_hallucination_clusters(stream_factory(), lateness=lateness)),
+        "bursts": burst_stream_findings(stream_error_bursts(stream_factory(), lateness=lateness)),
     }
     for name, plan in plans.items():
         queries.append(plan.writeStream
