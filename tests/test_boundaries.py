@@ -203,3 +203,42 @@ def test_group_outliers_are_strictly_above_three_deviations(spark):
 
     assert flagged(9) == []
     assert flagged(11) == [(500, round(10 ** 0.5, 6), "info")]
+
+
+def test_reports_on_an_empty_week(spark):
+    rows = frame(spark, [trace(1, AS_OF - timedelta(days=100))])
+    kpis = R.kpi_report(rows, AS_OF).collect()
+    assert [(r["days"], r["label"], r["calls"]) for r in kpis] == [
+        (7, "Last 7 days", 0), (30, "Last 30 days", 0), (365, "Last 12 months", 1)]
+    assert kpis[0]["error_rate_pct"] == 0.0 and kpis[0]["avg_latency_ms"] == 0
+    assert kpis[0]["calls_compact"] == "0" and kpis[0]["cost"] == 0.0
+    assert R.daily_spend_report(rows, AS_OF).count() == 0
+    departments = spark.createDataFrame([(1, "Ops", "CC-1", 0)],
+                                        "id int, name string, cost_center string, head_count int")
+    findings = spark.createDataFrame([], "id bigint, detected_at timestamp, trace_id bigint, "
+                                     "kind string, severity string, z_score decimal(6,3), "
+                                     "context string")
+    data = R.weekly_report_data(rows, departments, findings, AS_OF).first()
+    assert (data["calls"], data["avg_latency"], data["findings"]) == (0, 0.0, [])
+    text = R.weekly_report(R.weekly_report_data(rows, departments, findings, AS_OF)) \
+        .first()["markdown"]
+    assert "2026-05-25 to 2026-06-01" in text and "- Calls: 0" in text
+    assert "- No findings in this period." in text and text.count("\n## ") == 5
+
+
+def test_weekly_report_lists_top_three(spark):
+    t = AS_OF - timedelta(hours=2)
+    rows = [trace(i, t, department_id=1 + i % 4, model=f"v/m{i % 5}",
+                  cost_usd=Decimal("1.5") * (i + 1)) for i in range(20)]
+    departments = spark.createDataFrame([(d, f"D{d}", f"CC-{d}", 1) for d in range(1, 5)],
+                                        "id int, name string, cost_center string, head_count int")
+    findings = spark.createDataFrame(
+        [(1, t, None, "error_burst", "warn", None, "{}")],
+        "id bigint, detected_at timestamp, trace_id bigint, kind string, severity string, "
+        "z_score decimal(6,3), context string")
+    data = R.weekly_report_data(frame(spark, rows), departments, findings, AS_OF).first()
+    assert [d["department"] for d in data["top_departments"]] == ["D4", "D3", "D2"]
+    assert len(data["top_models"]) == 3 and data["findings"][0]["n"] == 1
+    text = R.weekly_report(R.weekly_report_data(frame(spark, rows), departments, findings,
+                                                AS_OF)).first()["markdown"]
+    assert "- **D4** (CC-4): $" in text and "- error_burst (warn): 1" in text
