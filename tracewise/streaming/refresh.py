@@ -4,6 +4,11 @@ A new batch of traces (late rows included) touches a set of UTC days. Only
 those days are recomputed, from the stored traces of those days plus the
 batch, and only their partitions of the rollup are replaced (dynamic
 partition overwrite). Refreshing again with the same batch changes nothing.
+
+Recomputing whole days reads the narrow rollup columns of the touched day
+partitions rather than adding deltas to stored sums: a refresh interrupted
+between storing the batch and rewriting the rollup is repaired by simply
+running it again, which an additive merge could not guarantee.
 """
 
 from __future__ import annotations
