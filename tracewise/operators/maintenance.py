@@ -37,6 +37,9 @@ UNIQUE = (("departments", ("id",)), ("departments", ("name",)), ("use_cases", ("
           ("use_cases", ("department_id", "name")), ("traces", ("id",)),
           ("anomalies", ("id",)), ("eval_runs", ("id",)))
 
+# Referenced tables small enough to check inside the referencing table's own pass.
+DIMENSIONS = ("departments", "use_cases")
+
 # References: (table, column) -> (referenced table, its key).
 REFERENCES = (("traces", "department_id", "departments", "id"),
               ("traces", "use_case_id", "use_cases", "id"),
@@ -71,6 +74,16 @@ def audit_constraints(tables: dict[str, DataFrame]) -> DataFrame:
         for (t, col), allowed in ENUMS.items():
             if t == table:
                 counts[("enum", col)] = F.count_if(~F.col(col).isin(*allowed))
+        # References into a dimension: join its distinct keys (a broadcast) in
+        # the same pass, so the referencing table is read once.
+        for t, col, ref_table, ref_key in REFERENCES:
+            if t == table and ref_table in DIMENSIONS:
+                hit = f"_has_{col}"
+                keys = (tables[ref_table].select(F.col(ref_key).alias(f"_key_{col}")).distinct()
+                        .withColumn(hit, F.lit(True)))
+                df = df.join(keys, df[col] == keys[f"_key_{col}"], "left")
+                counts[("reference", col)] = F.count_if(F.col(col).isNotNull()
+                                                        & F.col(hit).isNull())
         parts.append(_violation_rows(table, counts, df))
     for table, key in UNIQUE:
         present = F.col(key[0]).isNotNull()
@@ -83,6 +96,8 @@ def audit_constraints(tables: dict[str, DataFrame]) -> DataFrame:
         parts.append(dupes.select(F.lit(table).alias("table_name"), F.lit("unique").alias("rule"),
                                   F.lit(",".join(key)).alias("column_name"), "n"))
     for table, col, ref_table, ref_key in REFERENCES:
+        if ref_table in DIMENSIONS:
+            continue
         values = tables[table].select(F.col(col).alias("v")).where(F.col("v").isNotNull())
         keys = tables[ref_table].select(F.col(ref_key).alias("v"))
         # Keys that are referenced at all: the referenced table is only
