@@ -95,3 +95,23 @@ def test_days_are_utc_whatever_the_session_zone(spark, tables):
         assert_same(spend.cost_by_day(spark, tables), duck(tables), rollups.COST_BY_DAY_SQL)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_loaded_table_declared_unique_skips_the_shuffle(spark, tables, tmp_path):
+    from tests.helpers import rows_of
+    from tracewise.plans import ingestion
+
+    path = str(tmp_path / "loaded")
+    ingestion.load_traces(read_table(spark, tables, "traces"), path)
+    loaded = spark.read.parquet(path)
+    before = rows_of(A.detect(read_table(spark, tables, "traces")).toPandas())
+    spark.conf.set(rollups.UNIQUE_IDS_CONF, "true")
+    try:
+        plan = executed(rollups.cost_by_model(loaded))
+        after = rows_of(A.detect(loaded).toPandas())
+        daily = rows_of(rollups.daily_rollup(loaded).toPandas())
+    finally:
+        spark.conf.unset(rollups.UNIQUE_IDS_CONF)
+    assert plan.count("Exchange hashpartitioning(id") == 0
+    assert after == before
+    assert daily == rows_of(rollups.daily_rollup(read_table(spark, tables, "traces")).toPandas())

@@ -25,8 +25,7 @@ from pyspark.sql import functions as F
 
 from tracewise.functions.formatting import grade_severity
 from tracewise.functions.timewindow import DEFAULT_AS_OF, trailing
-from tracewise.operators.rollups import window_calls
-from tracewise.sources.tables import one_per_id
+from tracewise.operators.rollups import traces_once, window_calls
 
 FINDING_KINDS = ("latency_spike", "hallucination_cluster", "error_burst")
 FAILED_STATUSES = ("error", "timeout")
@@ -266,7 +265,7 @@ def backfill_input(traces: DataFrame, first=DEFAULT_AS_OF, step_hours: int = 1,
 
     longest_h = max(baseline_days * 24, cluster_hours, burst_hours, spike_hours)
     recent = trailing(traces, to_instant(first), hours=longest_h + step_hours)
-    return one_per_id(recent.select(*BACKFILL_COLUMNS))
+    return traces_once(recent.select(*BACKFILL_COLUMNS))
 
 
 def _runs_served(partials: DataFrame, keys: list[str], sums: list[str], w: int,

@@ -17,11 +17,23 @@ from tracewise.functions.timewindow import DEFAULT_AS_OF, trailing
 from tracewise.sources.tables import one_per_id
 
 
+# Session setting declaring that the traces being read hold one row per id,
+# as the table written by the bulk load does; jobs then skip de-duplication.
+UNIQUE_IDS_CONF = "spark.tracewise.traces.uniqueIds"
+
+
+def traces_once(traces: DataFrame) -> DataFrame:
+    """``traces`` with repeated ids removed, unless the session declares them unique."""
+    if traces.sparkSession.conf.get(UNIQUE_IDS_CONF, "false").lower() == "true":
+        return traces
+    return one_per_id(traces)
+
+
 def window_calls(traces: DataFrame, as_of=DEFAULT_AS_OF, days: float = 0,
                  hours: float = 0, columns: tuple[str, ...] = ()) -> DataFrame:
     """The calls of a trailing window of ``days`` plus ``hours``, projected, one per id."""
     cols = ["id", *[c for c in columns if c != "id"]]
-    return one_per_id(trailing(traces, as_of, days=days, hours=hours).select(*cols))
+    return traces_once(trailing(traces, as_of, days=days, hours=hours).select(*cols))
 
 
 def money(c: str = "cost_usd"):
@@ -146,7 +158,7 @@ def daily_rollup(traces: DataFrame) -> DataFrame:
 
     ``cost`` stays an exact decimal; unknown department ids are kept.
     """
-    calls = one_per_id(traces.select(
+    calls = traces_once(traces.select(
         "id", "ts", "department_id", "model", "total_tokens", "cost_usd",
         "latency_ms", "hallucination_score"))
     return finish_rollup(rollup_partials(calls))

@@ -131,8 +131,10 @@ def quarantine_trace_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_traces(traces: DataFrame, path: str, files_per_day: int = 8) -> None:
     """Load exported trace history into a day-partitioned traces table.
 
-    One row per id (repeated rows are identical copies). Rows breaking a
-    declared rule are kept as they are. The write uses dynamic partition
+    One row per id (repeated rows are identical copies), so jobs reading the
+    loaded table can set ``spark.tracewise.traces.uniqueIds=true`` and skip
+    their de-duplication shuffle. Rows breaking a declared rule are kept as
+    they are. The write uses dynamic partition
     overwrite: files go to a staging folder and replace the touched days only
     when the job commits, so a failed load leaves the table unchanged, and
     loading the same input again gives the same table.
