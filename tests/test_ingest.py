@@ -163,3 +163,20 @@ def test_split_runs_equal_one_run(spark, tables, tmp_path):
     assert one == two
     base = ingestion.ingest_id_base(spark, str(parts / "t"))
     assert all(i == base + s for s, i in two) and base >= traces.agg({"id": "max"}).first()[0]
+
+
+def test_bulk_load_is_one_row_per_id_and_repeatable(spark, data_root, tmp_path):
+    from pyspark.sql import functions as F
+
+    traces = read_table(spark, f"{data_root}/odd", "traces")
+    path = str(tmp_path / "loaded")
+    ingestion.load_traces(traces, path)
+    first = spark.read.parquet(path)
+    ids = first.select("id").distinct().count()
+    assert first.count() == ids == traces.select("id").distinct().count()
+    assert first.where(F.to_date("ts") != F.col("ts_date")).count() == 0
+    before = sorted(tuple(r) for r in first.select("id", "ts", "cost_usd", "ts_date").collect())
+    ingestion.load_traces(traces, path)
+    again = sorted(tuple(r) for r in spark.read.parquet(path)
+                   .select("id", "ts", "cost_usd", "ts_date").collect())
+    assert again == before
