@@ -18,6 +18,11 @@ from tracewise.sources.schemas import EVAL_RUNS
 from tracewise.sources.tables import read_table, write_parquet
 
 
+def _call_partitions(spark: SparkSession, partitions: int | None) -> int:
+    """How many clients call models at once: the given number, else the default parallelism."""
+    return partitions or max(1, spark.sparkContext.defaultParallelism)
+
+
 def _runs(spark, tables_dir):
     return read_table(spark, tables_dir, "eval_runs")
 
@@ -104,7 +109,8 @@ def generate_completions(spark: SparkSession, tables_dir: str,
                          partitions: int | None = None) -> DataFrame:
     """Call each task's model for every run (offline client unless one is given)."""
     tasks = E.expand_eval_tasks(_runs(spark, tables_dir))
-    return inference.generate_completions(tasks, client_factory, partitions)
+    return inference.generate_completions(tasks, client_factory,
+                                          _call_partitions(spark, partitions))
 
 
 def judge_completions(spark: SparkSession, tables_dir: str,
@@ -116,7 +122,8 @@ def judge_completions(spark: SparkSession, tables_dir: str,
     answers = (E.extract_completion_usage(replies).where(F.col("ok"))
                .dropDuplicates(E.TASK_KEY)
                .select("run_id", "prompt_idx", "model", "ok", "response"))
-    return inference.judge_completions(tasks, answers, client_factory, partitions=partitions)
+    return inference.judge_completions(tasks, answers, client_factory,
+                                       partitions=_call_partitions(spark, partitions))
 
 
 def run_model_evaluation(spark: SparkSession, tables_dir: str,
@@ -130,6 +137,7 @@ def run_model_evaluation(spark: SparkSession, tables_dir: str,
     Returns the leaderboard of the new runs.
     """
     out = out_dir or work_dir(spark, "evaluation")
+    partitions = _call_partitions(spark, partitions)
     base = _runs(spark, tables_dir).agg(F.max("id")).first()[0] or 0
     runs, rejected = E.register_eval_runs(read_table(spark, tables_dir, "eval_requests"),
                                           read_table(spark, tables_dir, "use_cases"), base)
