@@ -115,3 +115,10 @@ def test_loaded_table_declared_unique_skips_the_shuffle(spark, tables, tmp_path)
     assert plan.count("Exchange hashpartitioning(id") == 0
     assert after == before
     assert daily == rows_of(rollups.daily_rollup(read_table(spark, tables, "traces")).toPandas())
+
+
+def test_top_k_selections_stay_bounded(traces):
+    # The 100 worst spikes: a top-k, never a full sort of the window.
+    assert "TakeOrderedAndProject" in executed(A.latency_spikes(traces))
+    # The replay's per-run top 100 is limited within each task before its shuffle.
+    assert "WindowGroupLimit" in executed(A.backfill(traces, "2026-05-25 01:00:00"))
