@@ -122,3 +122,12 @@ def test_top_k_selections_stay_bounded(traces):
     assert "TakeOrderedAndProject" in executed(A.latency_spikes(traces))
     # The replay's per-run top 100 is limited within each task before its shuffle.
     assert "WindowGroupLimit" in executed(A.backfill(traces, "2026-05-25 01:00:00"))
+
+
+def test_jobs_write_below_the_shared_checkpoint_folder(spark):
+    from tracewise.session import checkpoint_dir, work_dir
+
+    shared = spark.sparkContext.getCheckpointDir()
+    first, second = work_dir(spark, "job"), work_dir(spark, "job")
+    assert checkpoint_dir(spark) == shared.rstrip("/")
+    assert first.startswith(shared) and second.startswith(shared) and first != second
