@@ -180,6 +180,23 @@ def decoded(spark: SparkSession, tokens: Column | str, tokenizer: str | None = N
     return decode(tokens)
 
 
+def encoded_and_checked(spark: SparkSession, text: Column | str, tokenizer: str | None = None) -> Column:
+    """The ``tokens`` of each text and whether decoding them gives the same text (``intact``)."""
+    shared = spark.sparkContext.broadcast(load_encoder(tokenizer))
+    bound_batches(spark)
+
+    @F.arrow_udf("struct<tokens: array<int>, intact: boolean>")
+    def encode(texts: pa.Array) -> pa.Array:
+        given = [t or "" for t in texts.to_pylist()]
+        tokens = list(shared.value.encode(given))
+        return pa.StructArray.from_arrays(
+            [pa.array(tokens, pa.list_(pa.int32())),
+             pa.array([shared.value.decode(t) == text for t, text in zip(tokens, given)])],
+            ["tokens", "intact"])
+
+    return encode(text)
+
+
 def round_trip(spark: SparkSession, text: Column | str, tokenizer: str | None = None) -> Column:
     """Encode and decode each text in one pass and return digests of both results.
 
