@@ -33,6 +33,16 @@ def test_many_copies_over_many_partitions(documents):
     assert sum(r.copies for r in runs) == 900
 
 
+def test_groups_go_on_across_batches(spark, documents):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
+    try:
+        rows = [(i, f"text {i % 13}") for i in range(500)]
+        got = exact_duplicates(documents(rows).coalesce(1)).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert sorted((r.id, r.keep_id, r.group_size) for r in got) == expected(rows)
+
+
 def test_rows_without_an_id(documents):
     got = exact_duplicates(documents([(None, "a"), (1, "a"), (None, "b"), (None, "b")])).collect()
     assert sorted((str(r.id), str(r.keep_id), r.kept) for r in got) == [

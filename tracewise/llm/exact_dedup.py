@@ -50,7 +50,7 @@ def merge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if not batch.num_rows:
             continue
-        rows = pa.Table.from_batches([batch])
+        rows = pa.Table.from_arrays(batch.columns, names=batch.schema.names)
         if held is not None:
             rows = pa.concat_tables([held, rows])
         key = np.column_stack([
