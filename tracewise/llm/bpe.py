@@ -14,7 +14,7 @@ import hashlib
 import json
 import os
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import pyarrow as pa
@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from tracewise.llm.common import bound_batches, read
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-# Encoded words that a Python worker remembers between batches, about 60 MB.
-MAX_WORDS = 300_000
+# Encoded words that a Python worker remembers between batches, about 150 MB.
+MAX_WORDS = 800_000
+TRIE_TEXT = 4_000_000  # characters of text whose new words go into one trie
 
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Characters whose class depends on the Unicode version; the oldest is U+0558.
@@ -59,7 +60,8 @@ class TrieEncoder:
         for rank, (left, right) in enumerate(
                 m.split(" ") if isinstance(m, str) else m for m in parsed["model"]["merges"]):
             self.merges[names[left], names[right]] = rank, names[left + right]
-        self.sizes = sorted({len(token) for token in self.ids}, reverse=True)
+        sizes = sorted({len(token) for token in self.ids}, reverse=True)
+        self.sizes = [[size for size in sizes if size <= end] for end in range(sizes[0] + 1)]
         self.special_split = re.compile(f"({'|'.join(map(re.escape, self.special))})")
         self.definition = definition
         self._start()
@@ -85,12 +87,9 @@ class TrieEncoder:
 
     def _fits(self, left: int, right: int) -> bool:
         """Whether BPE keeps two neighbouring tokens as they are; -1 on the left is the word's start."""
-        known = self.together.get((left, right))
-        if known is None:
-            before = [] if left < 0 else [left]
-            text = b"".join(self.tokens[t] for t in [*before, right])
-            known = self.together[left, right] = self.merged(text) == [*before, right]
-        return known
+        pair = [right] if left < 0 else [left, right]
+        fits = self.together[left, right] = self.merged(b"".join(self.tokens[t] for t in pair)) == pair
+        return fits
 
     def encode_words(self, words: Iterable[str]) -> dict[str, tuple[int, ...]]:
         """The tokens of distinct words.
@@ -99,17 +98,20 @@ class TrieEncoder:
         what ``last`` holds for the prefix shared with the word before stays.
         """
         found, last, before = {}, [-1], b""
+        token_of, together, sizes, longest = self.ids.get, self.together, self.sizes, len(self.sizes) - 1
         for word, name in sorted((w.encode(), w) for w in words):
             shared, most = 0, min(len(before), len(word))
             while shared < most and before[shared] == word[shared]:
                 shared += 1
             del last[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                for size in self.sizes:
-                    if size <= end and (token := self.ids.get(word[end - size:end])) is not None \
-                            and self._fits(last[end - size], token):
-                        last.append(token)
-                        break
+                for size in sizes[min(end, longest)]:
+                    token = token_of(word[end - size:end])
+                    if token is not None:
+                        fits = together.get((last[end - size], token))
+                        if fits or fits is None and self._fits(last[end - size], token):
+                            last.append(token)
+                            break
             tokens, end = [], len(word)
             while end:
                 tokens.append(last[end])
@@ -133,16 +135,24 @@ class TrieEncoder:
             self.splitter = ByteLevel(add_prefix_space=False)
         return [text[s:e] for _, (s, e) in self.splitter.pre_tokenize_str(text)]
 
-    def encode(self, texts: list[str]) -> Iterable[list[int]]:
-        """The tokens of each text."""
+    def encode(self, texts: list[str]) -> Iterator[list[int]]:
+        """The tokens of each text. The new words of many texts share one trie."""
+        waiting, size = [], 0
         for text in texts:
-            pieces = self.split(text)
-            if len(self.words) > MAX_WORDS:
-                self.words = {}
-            if not self.words:
-                self.words = {name: (i,) for name, i in self.special.items()}
-            if new := set(pieces).difference(self.words):
-                self.words |= self.encode_words(new)
+            waiting.append(self.split(text))
+            size += len(text)
+            if size >= TRIE_TEXT:
+                yield from self._tokens(waiting)
+                waiting, size = [], 0
+        yield from self._tokens(waiting)
+
+    def _tokens(self, texts: list[list[str]]) -> Iterator[list[int]]:
+        if len(self.words) > MAX_WORDS:
+            self.words = {}
+        if not self.words:
+            self.words = {name: (i,) for name, i in self.special.items()}
+        self.words |= self.encode_words(set().union(*texts).difference(self.words))
+        for pieces in texts:
             yield list(chain.from_iterable(map(self.words.__getitem__, pieces)))
 
     def decode(self, tokens: Iterable[int]) -> str:
