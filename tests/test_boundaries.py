@@ -242,3 +242,30 @@ def test_weekly_report_lists_top_three(spark):
     text = R.weekly_report(R.weekly_report_data(frame(spark, rows), departments, findings,
                                                 AS_OF)).first()["markdown"]
     assert "- **D4** (CC-4): $" in text and "- error_burst (warn): 1" in text
+
+
+def test_findings_of_other_runs_stay_and_an_empty_rerun_clears_its_own(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tracewise.functions.timewindow import instant_lit
+    from tracewise.plans.detection import persist_findings, read_store
+
+    store, runs = str(tmp_path / "log"), ["2026-05-30 00:00:00", "2026-05-31 00:00:00"]
+
+    def findings(at, n):
+        return spark.range(n).select(
+            F.lit("latency_spike").alias("kind"), F.lit("warn").alias("severity"), F.col("id").alias("trace_id"),
+            F.lit(4).cast("decimal(6,3)").alias("z_score"), F.lit("{}").alias("context"), F.lit("m").alias("model"),
+            F.lit(1).alias("use_case_id"), F.lit(1).alias("department_id"),
+            F.lit(None).cast("timestamp").alias("bucket"), F.lit(1.0).alias("score"), instant_lit(at).alias("detected_at"))
+
+    before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    try:
+        for at, n in zip(runs, (2, 3)):
+            assert persist_findings(spark, findings(at, n), store, [at]).count() == n
+        assert read_store(spark, store).count() == 5
+        assert persist_findings(spark, findings(runs[0], 0), store, [runs[0]]).count() == 0
+        assert read_store(spark, store).count() == 3
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)

@@ -9,6 +9,7 @@ from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 import pytest
 from pyspark.sql import functions as F
 
+from tracewise.plans.evaluation import run_model_evaluation
 from tracewise.operators import evaluation as E
 from tracewise.operators import inference
 from tracewise.sources.tables import read_table
@@ -142,13 +143,13 @@ def test_leaderboard_puts_unscored_models_last(spark):
     assert board == [("c", 2, 0.9), ("b", 1, 0.5), ("a", 2, None)]
 
 
-class FlakyClient(inference.OfflineClient):
-    """Fails on one model, to check that failed calls are kept."""
+class FlakyClient:
+    """Made-up replies; fails on one model, to check that failed calls are kept."""
 
     def complete(self, model, prompt, system=None):
         if model == "broken/model" and system is None:
             raise RuntimeError("provider error")
-        return super().complete(model, prompt, system)
+        return {"response": '{"score": 5, "reason": "made up"}' if system else "an answer"}
 
 
 def test_generation_and_judging_keep_failures(spark):
@@ -163,7 +164,14 @@ def test_generation_and_judging_keep_failures(spark):
     answers = spark.createDataFrame(done, inference.COMPLETION_SCHEMA)
     verdicts = inference.judge_completions(tasks, answers, FlakyClient).collect()
     assert len(verdicts) == 3 and all(v["quality_score"] is not None for v in verdicts)
-    assert re.match(r"offline verdict", verdicts[0]["judge_rationale"])
+    assert re.match(r"made up", verdicts[0]["judge_rationale"])
+
+
+def test_a_model_named_twice_has_two_results_per_prompt(spark, tables, tmp_path):
+    board = run_model_evaluation(spark, tables, FlakyClient, out_dir=str(tmp_path)).collect()
+    runs = spark.read.parquet(f"{tmp_path}/runs_new").collect()
+    want = {(r.id, m): len(r.prompt_set) * r.models.count(m) for r in runs for m in r.models}
+    assert {(r.run_id, r.model): r.n for r in board} == want
 
 
 def test_run_results_order_and_run_delete(spark, tables):

@@ -10,6 +10,7 @@ is written as Parquet to PATH.
 from __future__ import annotations
 
 import argparse
+import importlib
 import inspect
 
 from tracewise.plans import admin, detection, evaluation, ingestion, quota, reporting, spend
@@ -76,6 +77,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--as-of", dest="as_of", help="report instant, UTC")
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20)
+    parser.add_argument("--client", help="class that calls the models, as package.module:Class")
     parser.add_argument("--master")
     parser.add_argument("--shuffle-partitions", dest="partitions", type=int)
     args = parser.parse_args(argv)
@@ -83,6 +85,11 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master, shuffle_partitions=args.partitions)
     job = JOBS[args.job]
     kwargs = {}
+    if "client_factory" in inspect.signature(job).parameters:
+        if not args.client:
+            parser.error(f"{args.job} calls models: name a client class with --client")
+        module, _, name = args.client.partition(":")
+        kwargs["client_factory"] = getattr(importlib.import_module(module), name)
     if args.as_of and "as_of" in inspect.signature(job).parameters:
         kwargs["as_of"] = args.as_of
     result = job(spark, args.tables, **kwargs)

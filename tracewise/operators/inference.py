@@ -4,13 +4,12 @@ Calls run in Python on the executors through ``mapInPandas``: each partition
 builds one client from a picklable factory and sends its tasks in order, so
 concurrency is bounded by the number of partitions. A failed call yields a
 row with ``ok`` false (its error kept) instead of vanishing. Spark may repeat
-a task after an executor loss; the evaluation job therefore stores replies
-once and skips tasks that already have one when it resumes.
+a task after an executor loss, so the evaluation job stores replies before
+anything reads them.
 """
 
 from __future__ import annotations
 
-import hashlib
 import time
 from collections.abc import Callable, Iterator
 from typing import Protocol
@@ -30,37 +29,14 @@ class ModelClient(Protocol):
         and optionally ``latency_ms``; raise on failure."""
 
 
-class OfflineClient:
-    """A deterministic stand-in model for running the pipeline without a provider.
-
-    Replies, token counts and latency are derived from a SHA-256 digest of the
-    model and prompt, so reruns agree. As a judge it answers with a JSON
-    verdict.
-    """
-
-    def complete(self, model: str, prompt: str, system: str | None = None) -> dict:
-        digest = hashlib.sha256(f"{model}:{system or ''}:{prompt}".encode()).hexdigest()
-        prompt_tokens = 20 + len(prompt) // 4
-        completion_tokens = 40 + int(digest[:4], 16) % 300
-        if system:
-            score = int(digest[4:6], 16) % 101 / 10
-            text = f'{{"score": {score}, "reason": "offline verdict {digest[:6]}"}}'
-        else:
-            text = f"Offline answer from {model}: {digest[:16]}"
-        return {"response": text, "prompt_tokens": prompt_tokens,
-                "completion_tokens": completion_tokens,
-                "cost_usd": round(prompt_tokens * 2e-6 + completion_tokens * 8e-6, 6),
-                "latency_ms": 150 + int(digest[6:10], 16) % 900}
-
-
 COMPLETION_SCHEMA = ("run_id bigint, prompt_idx int, model string, ok boolean, "
                      "response string, prompt_tokens int, completion_tokens int, "
                      "cost_usd decimal(10,6), latency_ms int, error string")
 
-JUDGE_SYSTEM = (
-    "You grade an assistant's answer to a prompt for correctness, helpfulness and "
-    "clarity on a scale from 0 to 10. Reply with a JSON object only: "
-    '{"score": <number from 0 to 10>, "reason": "<one short sentence>"}.')
+# What the judge model is told; its reply is read as JSON with these two members.
+JUDGE_SYSTEM = """Below are a question and somebody's reply to it. Is the reply correct, does it help, is it clear?
+Weigh all three into one mark between 0 (useless) and 10 (perfect).
+Output nothing but JSON with two members: "score", the mark, and "reason", a sentence that explains it."""
 
 
 def _call_rows(client_factory: Callable[[], ModelClient], system: str | None,
@@ -92,7 +68,7 @@ def _call_rows(client_factory: Callable[[], ModelClient], system: str | None,
     return run
 
 
-def generate_completions(tasks: DataFrame, client_factory: Callable[[], ModelClient] = OfflineClient,
+def generate_completions(tasks: DataFrame, client_factory: Callable[[], ModelClient],
                          partitions: int | None = None) -> DataFrame:
     """Send every task's prompt to its model; one row per task with the outcome.
 
@@ -106,8 +82,8 @@ def generate_completions(tasks: DataFrame, client_factory: Callable[[], ModelCli
 
 
 def judge_completions(tasks: DataFrame, completions: DataFrame,
-                      client_factory: Callable[[], ModelClient] = OfflineClient,
-                      judge_model: str = "judge/offline", partitions: int | None = None
+                      client_factory: Callable[[], ModelClient],
+                      judge_model: str = "judge", partitions: int | None = None
                       ) -> DataFrame:
     """Score every successful answer with a judge model.
 

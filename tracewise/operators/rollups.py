@@ -196,7 +196,7 @@ def latency_quantiles_by_model(traces: DataFrame, as_of=DEFAULT_AS_OF, days: flo
 
 def normalized_user(c: str = "user_email"):
     """A user key: the address trimmed and lower-cased; empty means no user."""
-    key = F.lower(F.trim(F.col(c)))
+    key = F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
     return F.when(key != "", key)
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -88,8 +89,10 @@ def number_findings(findings: DataFrame, id_base: int) -> DataFrame:
 def read_store(spark: SparkSession, store_path: str) -> DataFrame | None:
     """The findings log at ``store_path``, or None when nothing was written yet."""
     try:
-        return spark.read.schema(_store_schema()).parquet(store_path)
-    except Exception:  # no such path yet
+        return spark.read.schema(_store_schema()).parquet(store_path).where("kind IS NOT NULL")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -118,7 +121,10 @@ def persist_findings(spark: SparkSession, findings: DataFrame, store_path: str,
         union = union.unionByName(m)
     id_base = union.agg(F.max("m")).first()[0] or 0
     numbered = number_findings(staged, id_base).select(*FINDING_STORE_COLUMNS)
-    write_parquet(numbered, store_path, partition_by=["detected_at"], mode="overwrite")
+    # One row without a kind marks each run, so that a rerun without findings replaces the old ones.
+    marks = spark.range(1).select(F.explode(F.array(*[instant_lit(t) for t in run_times])).alias("detected_at"))
+    write_parquet(numbered.unionByName(marks, allowMissingColumns=True), store_path,
+                  partition_by=["detected_at"], mode="overwrite")
     return read_store(spark, store_path).where(run_filter)
 
 

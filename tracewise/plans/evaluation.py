@@ -105,16 +105,16 @@ def register_eval_runs(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 def generate_completions(spark: SparkSession, tables_dir: str,
-                         client_factory: Callable = inference.OfflineClient,
+                         client_factory: Callable,
                          partitions: int | None = None) -> DataFrame:
-    """Call each task's model for every run (offline client unless one is given)."""
+    """Call each task's model for every run with clients that ``client_factory`` makes."""
     tasks = E.expand_eval_tasks(_runs(spark, tables_dir))
     return inference.generate_completions(tasks, client_factory,
                                           _call_partitions(spark, partitions))
 
 
 def judge_completions(spark: SparkSession, tables_dir: str,
-                      client_factory: Callable = inference.OfflineClient,
+                      client_factory: Callable,
                       partitions: int | None = None) -> DataFrame:
     """Judge the stored successful answers of every run."""
     runs, replies = _runs(spark, tables_dir), _replies(spark, tables_dir)
@@ -127,7 +127,7 @@ def judge_completions(spark: SparkSession, tables_dir: str,
 
 
 def run_model_evaluation(spark: SparkSession, tables_dir: str,
-                         client_factory: Callable = inference.OfflineClient,
+                         client_factory: Callable,
                          partitions: int | None = None, out_dir: str | None = None
                          ) -> DataFrame:
     """The whole job: register requests, fan out, call, judge, store, mark done.
@@ -144,7 +144,17 @@ def run_model_evaluation(spark: SparkSession, tables_dir: str,
     write_parquet(runs, f"{out}/runs_new")
     write_parquet(rejected, f"{out}/rejected")
     runs = spark.read.parquet(f"{out}/runs_new")
-    tasks = E.expand_eval_tasks(runs)
+    # A request can name a model twice, so calls are numbered by prompt and place in the model list.
+    n_models = F.size("models")
+    tasks = runs.select(F.col("id").alias("run_id"), "models", F.posexplode("prompt_set").alias("at", "prompt")).select(
+        "run_id", "prompt", "at", n_models.alias("n_models"), F.posexplode("models").alias("place", "model")).select(
+        "run_id", (F.col("at") * F.col("n_models") + F.col("place")).cast("int").alias("prompt_idx"), "prompt", "model")
+    sizes = runs.select(F.col("id").alias("run_id"), n_models.alias("n_models"))
+
+    def by_prompt(df: DataFrame) -> DataFrame:
+        return df.join(sizes, "run_id").withColumn(
+            "prompt_idx", F.floor(F.col("prompt_idx") / F.col("n_models")).cast("int")).drop("n_models")
+
     write_parquet(inference.generate_completions(tasks, client_factory, partitions),
                   f"{out}/answers")
     answers = spark.read.parquet(f"{out}/answers")
@@ -163,6 +173,7 @@ def run_model_evaluation(spark: SparkSession, tables_dir: str,
                 .select("run_id", "prompt_idx", "model",
                         F.when(F.col("error").isNull(), F.lit("no_reply"))
                         .otherwise(F.lit("bad_reply")).alias("reason")))
-    store_results(spark, runs.drop("request_id", "n_prompts"), results, failures, out)
+    store_results(spark, runs.drop("request_id", "n_prompts"), by_prompt(results).select(*results.columns),
+                  by_prompt(failures), out)
     stored = spark.read.parquet(f"{out}/results")
     return E.leaderboard(stored.withColumn("run_id", F.col("run_id").cast("bigint")))

@@ -43,8 +43,8 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
                   mode: str = "overwrite") -> None:
     """Write ``df`` as Parquet; Spark's committer publishes all files or none."""
     writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
+    if partition_by:  # overwriting replaces the partitions in df only, whatever the session's default
+        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
 
 
