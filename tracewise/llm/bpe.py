@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 from tracewise.llm.common import bound_batches, read
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-# Encoded words that a Python worker remembers between batches, about 150 MB.
-MAX_WORDS = 800_000
-TRIE_TEXT = 4_000_000  # characters of text whose new words go into one trie
+# Encoded words that a Python worker remembers between batches, about 100 MB, and pairs of tokens.
+MAX_WORDS = MAX_PAIRS = 500_000
+TRIE_TEXT = 2_000_000  # characters of text whose new words go into one trie
 
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Characters whose class depends on the Unicode version; the oldest is U+0558.
@@ -149,6 +149,8 @@ class TrieEncoder:
     def _tokens(self, texts: list[list[str]]) -> Iterator[list[int]]:
         if len(self.words) > MAX_WORDS:
             self.words = {}
+        if len(self.together) > MAX_PAIRS:
+            self.together.clear()
         if not self.words:
             self.words = {name: (i,) for name, i in self.special.items()}
         self.words |= self.encode_words(set().union(*texts).difference(self.words))
