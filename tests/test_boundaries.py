@@ -121,7 +121,7 @@ def test_kind_counts_include_zeros(spark):
 
 @pytest.mark.parametrize("n,text", [
     (0, "0"), (950, "950"), (999, "999"), (1000, "1K"), (8300, "8.3K"), (12345, "12.3K"),
-    (999940, "999.9K"), (999950, "1M"), (1_250_000, "1.3M"), (2_000_000_000, "2B"),
+    (999940, "999.9K"), (999950, "1M"), (1_250_000, "1.3M"), (2_000_000_000, "2B"), (1_049_999_999, "1B"), (-1500, "-1.5K"),
     (7_450_000_000_000, "7.5T")])
 def test_compact_counts(spark, n, text):
     got = spark.range(1).select(compact_count(F.lit(n)).alias("c")).first()["c"]
@@ -201,7 +201,7 @@ def test_group_outliers_are_strictly_above_three_deviations(spark):
         got = A.group_outliers(frame(spark, rows), AS_OF).where(F.col("metric") == "latency_ms")
         return [(r["id"], round(r["z"], 6), r["severity"]) for r in got.collect()]
 
-    assert flagged(9) == []
+    assert flagged(9) == [] and flagged(10) == []
     assert flagged(11) == [(500, round(10 ** 0.5, 6), "info")]
 
 
@@ -269,3 +269,42 @@ def test_findings_of_other_runs_stay_and_an_empty_rerun_clears_its_own(spark, tm
         assert read_store(spark, store).count() == 3
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
+
+
+@pytest.mark.parametrize("usual,odd", [(100, 101), (7, 900), (333, 100_003)])
+def test_a_call_at_exactly_three_deviations_is_no_spike(spark, usual, odd):
+    t = AS_OF - timedelta(minutes=10)
+    rows = [trace(i, t, latency_ms=usual, cost_usd=Decimal(usual) / 1000) for i in range(9)]
+    rows.append(trace(10, t, latency_ms=odd, cost_usd=Decimal(odd) / 1000))
+    assert A.latency_spikes(frame(spark, rows), AS_OF).count() == 0
+    assert A.group_outliers(frame(spark, rows), AS_OF).count() == 0
+    assert A.backfill(frame(spark, rows), AS_OF, AS_OF).where("kind = 'latency_spike'").count() == 0
+    rows.append(trace(11, t, latency_ms=usual, cost_usd=Decimal(usual) / 1000))
+    assert [r["id"] for r in A.latency_spikes(frame(spark, rows), AS_OF).collect()] == [10]
+
+
+def test_flagged_calls_sum_up_their_findings(spark):
+    at = AS_OF - timedelta(days=1)
+    findings = spark.createDataFrame(
+        [(1, at, 5, "b", "info", Decimal("4"), "{}"), (2, AS_OF, 5, "a", "critical", None, "{}"),
+         (3, at, 5, "a", "odd", None, "{}"), (4, at, None, "a", "warn", None, "{}"), (5, at, 77, "a", "warn", None, "{}")],
+        "id bigint, detected_at timestamp, trace_id bigint, kind string, severity string, z_score decimal(6,3), "
+        "context string")
+    departments = spark.createDataFrame([(1, "Ops")], "id int, name string")
+    use_cases = spark.createDataFrame([(2, "Chat")], "id int, name string")
+    calls = frame(spark, [trace(5, at), trace(5, at), trace(6, at)])
+    row, = A.flagged_calls(findings, calls, departments, use_cases).collect()
+    assert (row.trace_id, row.reports, row.kinds, row.severity, row.max_z) == (5, 3, ["a", "b"], "critical", 4)
+    assert (row.department, row.use_case) == ("Ops", None) and row.first_detected < row.last_detected
+
+
+def test_cost_outliers_and_detection_runs_share_a_log(spark, tables, tmp_path):
+    from tracewise.plans import detection
+
+    log = str(tmp_path / "log")
+    first = detection.detect_anomalies(spark, tables, store_path=log).count()
+    for _ in range(2):
+        costs = detection.cost_outliers_by_use_case(spark, tables, store_path=log).count()
+        assert costs > 0
+    stored = detection.read_store(spark, log)
+    assert stored.count() == stored.select("id").distinct().count() == first + costs

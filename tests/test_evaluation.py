@@ -9,7 +9,8 @@ from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 import pytest
 from pyspark.sql import functions as F
 
-from tracewise.plans.evaluation import run_model_evaluation
+from tracewise.plans.evaluation import (register_eval_runs, resume_model_evaluation, run_model_evaluation,
+                                        store_results, stored_failures, stored_results)
 from tracewise.operators import evaluation as E
 from tracewise.operators import inference
 from tracewise.sources.tables import read_table
@@ -112,9 +113,79 @@ def test_judge_payloads(spark, tables):
     ('{"score": 9, "reason": "' + "x" * 600 + '"}', Decimal("0.900"), "x" * 500),
 ])
 def test_verdict_rules(spark, text, quality, reason):
-    q, r = E.score_text(F.lit(text))
-    row = spark.range(1).select(q.alias("q"), r.alias("r")).first()
-    assert (row["q"], row["r"]) == (quality, reason)
+    row = E.with_scores(spark.createDataFrame([(text,)], "text string"), "text").first()
+    assert (row["quality_score"], row["judge_rationale"]) == (quality, reason)
+
+
+def payload(cost="0.5", after=""):
+    return '{"choices": [{"message": {"content": "hi"}}], "usage": {"cost": %s}}%s' % (cost, after)
+
+
+def test_payloads_are_one_object_and_costs_fit_their_column(spark):
+    # Payloads made up for the test.
+    texts = [payload(), payload(after=" trailing"), payload(after=payload()), payload("10000"), payload()[:-1]]
+    replies = spark.createDataFrame([(i, 1, "m", i, "answer", t, 5) for i, t in enumerate(texts)],
+                                    "reply_id bigint, run_id bigint, model string, prompt_idx int, role string, "
+                                    "payload string, latency_ms int").withColumn("requested_at", F.current_timestamp())
+    got = {r["reply_id"]: (r["ok"], r["cost_usd"]) for r in E.extract_completion_usage(replies).collect()}
+    assert got == {0: (True, Decimal("0.5")), 1: (False, None), 2: (False, None), 3: (True, None), 4: (False, None)}
+
+
+def test_models_side_by_side(spark):
+    runs = spark.createDataFrame([(1, ["p", "p"], ["b", "a", "b"]), (2, ["q"], [])],
+                                 "id bigint, prompt_set array<string>, models array<string>")
+    results = spark.createDataFrame(
+        [(1, "a", 0, Decimal("0.5")), (1, "b", 0, Decimal("0.5")), (1, "b", 1, None), (1, "c", 0, Decimal("0.9"))],
+        "run_id bigint, model string, prompt_idx int, quality_score decimal(4,3)")
+    got = {(r.run_id, r.prompt_idx): ([tuple(q) for q in r.qualities], r.best_model)
+           for r in E.compare_models(runs, results).collect()}
+    half = Decimal("0.500")
+    assert got == {(1, 0): ([("a", half), ("b", half)], "a"), (1, 1): ([("a", None), ("b", None)], None),
+                   (2, 0): ([], None)}
+
+
+def test_routing_prefers_the_cheapest_model_that_is_no_worse(spark):
+    calls = spark.createDataFrame(
+        [(1, "dear", Decimal("10"), 10), (1, "cheap", Decimal("1"), 10), (2, "poor", Decimal("0.1"), 10)],
+        "use_case_id int, model string, cost_usd decimal(10,6), total_tokens int")
+    use_cases = spark.createDataFrame([(1, "low"), (2, "high")], "id int, criticality string")
+    results = spark.createDataFrame([("dear", Decimal("0.8")), ("cheap", Decimal("0.8")), ("poor", Decimal("0.7"))],
+                                    "model string, quality_score decimal(4,3)")
+    got = {r.model: (r.use_case_id, r.best_model, round(r.saving, 9))
+           for r in E.routing_savings(calls, use_cases, results).collect()}
+    assert got == {"dear": (1, "cheap", 9.0), "cheap": (1, None, 0.0)}
+
+
+def test_a_resumed_evaluation_repeats_no_call(spark, tables, tmp_path):
+    out = str(tmp_path)
+    first = resume_model_evaluation(spark, tables, FlakyClient, out_dir=out).collect()
+    kinds = {(r.answer_call, r.judge_call) for r in first}
+    assert ("new", "new") in kinds and ("stored", "stored") in kinds and ("new", "stored") not in kinds
+    again = resume_model_evaluation(spark, tables, NoClient, out_dir=out).collect()
+    assert {r.answer_call for r in again} == {"stored"} and "new" not in {r.judge_call for r in again}
+    assert {(r.run_id, r.prompt_idx, r.model): r.response for r in first} == {
+        (r.run_id, r.prompt_idx, r.model): r.response for r in again}
+    runs = spark.read.parquet(f"{out}/runs")
+    assert {r.status for r in runs.collect()} == {"done"}
+
+
+def test_no_task_is_both_a_result_and_a_failure(spark, tmp_path):
+    out = str(tmp_path)
+    runs = spark.createDataFrame([(1, "running")], "id bigint, status string")
+    failure = spark.createDataFrame([(1, 0, "m", "no_reply")], "run_id bigint, prompt_idx int, model string, reason string")
+    result = spark.createDataFrame(
+        [(1, "m", 0, "x", 1, Decimal(1), 1, 1, None, None)],
+        "run_id bigint, model string, prompt_idx int, response string, latency_ms int, cost_usd decimal(10,6), "
+        "prompt_tokens int, completion_tokens int, quality_score decimal(4,3), judge_rationale string")
+    store_results(runs, result.limit(0), failure, out)
+    assert (stored_results(spark, out).count(), stored_failures(spark, out).count()) == (0, 1)
+    store_results(runs, result, failure.limit(0), out)
+    assert (stored_results(spark, out).count(), stored_failures(spark, out).count()) == (1, 0)
+
+
+def test_registering_again_keeps_runs(spark, tables, tmp_path):
+    first = {r.request_id: r.id for r in register_eval_runs(spark, tables, str(tmp_path)).collect()}
+    assert {r.request_id: r.id for r in register_eval_runs(spark, tables, str(tmp_path)).collect()} == first
 
 
 def test_results_and_failures_partition_the_tasks(spark, tables):
@@ -152,6 +223,13 @@ class FlakyClient:
         return {"response": '{"score": 5, "reason": "made up"}' if system else "an answer"}
 
 
+class NoClient:
+    """Fails the job when a partition asks for a call."""
+
+    def complete(self, model, prompt, system=None):
+        raise SystemExit("a stored call was repeated")
+
+
 def test_generation_and_judging_keep_failures(spark):
     runs = spark.createDataFrame(
         [(1, "r", ["p1", "p2", "p1"], ["good/model", "broken/model"], "running")],
@@ -169,7 +247,7 @@ def test_generation_and_judging_keep_failures(spark):
 
 def test_a_model_named_twice_has_two_results_per_prompt(spark, tables, tmp_path):
     board = run_model_evaluation(spark, tables, FlakyClient, out_dir=str(tmp_path)).collect()
-    runs = spark.read.parquet(f"{tmp_path}/runs_new").collect()
+    runs = spark.read.parquet(f"{tmp_path}/registered").collect()
     want = {(r.id, m): len(r.prompt_set) * r.models.count(m) for r in runs for m in r.models}
     assert {(r.run_id, r.model): r.n for r in board} == want
 

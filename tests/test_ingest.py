@@ -122,6 +122,11 @@ def test_defaults_and_edge_values(spark, tmp_path):
         9: json.dumps({**base, "cost_usd": "9999.9999999"}),
         10: json.dumps({**base, "cost_usd": 10000}),
         11: json.dumps({**base, "error_msg": None, "status": "timeout", "meta": {"a": [1]}}),
+        12: json.dumps({**base, "latency_ms": "0000000000012"}),
+        13: json.dumps({**base, "prompt_tokens": 2 ** 31 - 1, "completion_tokens": 1}),
+        14: json.dumps(base) + " trailing",
+        15: json.dumps(base) * 2,
+        16: '{"latency_ms": 1, ' + json.dumps(base)[1:],
     }
     when = datetime(2026, 5, 30, tzinfo=timezone.utc)
     feed = spark.createDataFrame([(k, when, "gw", v) for k, v in bodies.items()],
@@ -129,14 +134,16 @@ def test_defaults_and_edge_values(spark, tmp_path):
     _, _, accepted, rejected = run_ingest(spark, feed, departments, use_cases, tmp_path, base=100)
     reasons = {r["seq"]: r["reason"] for r in rejected}
     assert reasons == {2: "invalid", 4: "invalid", 5: "invalid", 6: "unknown_department",
-                       7: "unknown_use_case", 8: "malformed", 9: "invalid", 10: "invalid"}
+                       7: "unknown_use_case", 8: "malformed", 9: "invalid", 10: "invalid",
+                       13: "invalid", 14: "malformed", 15: "malformed"}
     rows = {r["seq"]: r for r in accepted}
     assert rows[1]["provider"] == "openrouter" and rows[1]["status"] == "ok"
     assert rows[1]["meta"] == "{}" and rows[1]["refusal"] is False
     assert rows[1]["cost_usd"] == Decimal("0.000001") and rows[1]["total_tokens"] == 2
     assert rows[1]["id"] == 101 and rows[1]["ts"] == when.replace(tzinfo=None)
     assert rows[1]["user_email"] == " X@Y "
-    assert rows[3]["prompt_tokens"] == 12
+    assert rows[3]["prompt_tokens"] == 12 and rows[12]["latency_ms"] == 12
+    assert rows[16]["latency_ms"] == 10
     assert json.loads(rows[11]["meta"]) == {"a": [1]} and rows[11]["error_msg"] is None
 
 
@@ -180,3 +187,27 @@ def test_bulk_load_is_one_row_per_id_and_repeatable(spark, data_root, tmp_path):
     again = sorted(tuple(r) for r in spark.read.parquet(path)
                    .select("id", "ts", "cost_usd", "ts_date").collect())
     assert again == before
+
+
+def test_a_second_export_keeps_the_first_and_busy_days_are_split(spark, tables, tmp_path):
+    traces, path = read_table(spark, tables, "traces"), str(tmp_path / "loaded")
+    ingestion.load_traces(traces.where("id % 2 = 0"), path)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # the test's days are small
+    try:
+        ingestion.load_traces(traces, path, rows_per_file=20)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    loaded = spark.read.parquet(path)
+    assert loaded.count() == loaded.select("id").distinct().count() == traces.select("id").distinct().count()
+    files = loaded.selectExpr("ts_date", "input_file_name() AS file").distinct().groupBy("ts_date").count()
+    assert files.agg({"count": "max"}).first()[0] > 2
+
+
+def test_a_repeated_purge_leaves_no_purged_call(spark, tables, tmp_path):
+    from tracewise.plans.admin import retention_purge
+
+    for cutoff in ("2026-05-18 00:00:00", "2026-05-25 00:00:00"):
+        counts = retention_purge(spark, tables, cutoff, str(tmp_path)).where("table_name = 'traces'").first()
+        kept = spark.read.parquet(f"{tmp_path}/traces")
+        assert kept.where(f"ts < '{cutoff}'").count() == 0
+        assert kept.select("id").distinct().count() == counts["kept"]

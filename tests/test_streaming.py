@@ -138,7 +138,7 @@ def test_stream_ingest_matches_batch(spark, tables, tmp_path):
         land(spark, part, TRACE_FEED, landing, n)
         if n != 1:
             jobs.start_feed_ingest(spark, jobs.read_stream(spark, landing, TRACE_FEED),
-                                   departments, use_cases, out["t"], out["q"], out["ck"],
+                                   lambda: (departments, use_cases), out["t"], out["q"], out["ck"],
                                    base_traces=traces).awaitTermination()
     ingestion.ingest_batch(spark, feed, departments, use_cases, str(tmp_path / "bt"),
                            str(tmp_path / "bq"), base_traces=traces)
@@ -160,7 +160,7 @@ def test_windowless_streams_are_exact_in_any_arrival_order(spark, odd_tables, tm
     rows = traces.collect()
     landing = str(tmp_path / "landing")
     os.makedirs(landing)
-    baseline = detectors.latency_baseline(traces, days=7).cache()
+    baseline = detectors.latency_moments(traces, days=7).cache()
     out = {k: str(tmp_path / k) for k in ("deltas", "spikes", "ck1", "ck2")}
     for n in range(3):
         land(spark, rows[n::3], TRACES, landing, n)

@@ -13,28 +13,46 @@ def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _whole_quotient(a: Column, b: Column) -> Column:
+    return F.call_function("div", a, b)
+
+
+def rounded_quotient(total: Column, n: Column) -> Column:
+    """``total / n`` as a whole number, halves rounded away from zero; null when ``n`` is 0.
+
+    Integer arithmetic: a decimal quotient is rounded once for its own scale already.
+    """
+    size = _whole_quotient(F.abs(total) * 2 + n, F.nullif(n, F.lit(0)) * 2)
+    return F.when(total < 0, -size).otherwise(size)
+
+
 def compact_count(c: Column | str) -> Column:
     """Counts as the dashboard shows them: ``950``, ``8.3K``, ``1M``.
 
     Below 1000 the plain integer. Otherwise the value in K, M, B or T with at
-    most one decimal, rounded half away from zero in exact decimal arithmetic,
+    most one decimal, rounded half away from zero in integer arithmetic,
     a trailing ``.0`` dropped; the unit is chosen after rounding, so 999950
     gives ``1M`` rather than ``1000K``.
     """
-    n = _as_col(c).cast("decimal(38,0)")
+    n = _as_col(c).cast("bigint")
     magnitude = F.abs(n)
+    sign = F.when(n < 0, F.lit("-")).otherwise(F.lit(""))
     scaled = None
     # Take the first unit whose rounded value stays below 1000 (T otherwise).
     for i, (unit, exp) in enumerate(COMPACT_UNITS):
-        value = F.round(n / F.lit(10 ** exp).cast("decimal(38,0)"), 1)
-        text = F.concat(F.regexp_replace(value.cast("string"), r"\.0$", ""), F.lit(unit))
+        tenth = 10 ** (exp - 1)
+        tenths = _whole_quotient(magnitude + F.lit(tenth // 2), F.lit(tenth))
+        digit = tenths % 10
+        text = F.concat(sign, _whole_quotient(tenths, F.lit(10)).cast("string"),
+                        F.when(digit > 0, F.concat(F.lit("."), digit.cast("string"))).otherwise(F.lit("")),
+                        F.lit(unit))
         if i + 1 < len(COMPACT_UNITS):
-            fits = F.abs(value) < 1000
+            fits = tenths < 10000
             scaled = F.when(fits, text) if scaled is None else scaled.when(fits, text)
         else:
             scaled = scaled.otherwise(text)
     return (F.when(n.isNull(), F.lit(None).cast("string"))
-            .when(magnitude < 1000, n.cast("bigint").cast("string"))
+            .when(magnitude < 1000, n.cast("string"))
             .otherwise(scaled))
 
 

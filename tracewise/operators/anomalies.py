@@ -39,26 +39,49 @@ def integer_moments(c: str) -> list:
     return [F.count(c).alias("n"), F.sum(x).alias("s1"), F.sum(x * x).alias("s2")]
 
 
+def _variance_numerator():
+    """``n*s2 - s1^2``, exact; null beyond 38 digits."""
+    n, s1, s2 = F.col("n").cast("decimal(38,0)"), F.col("s1"), F.col("s2")
+    return F.try_subtract(F.try_multiply(n, s2), F.try_multiply(s1, s1))
+
+
 def mean_and_deviation() -> list:
     """``mu`` and population ``sd`` from exact sums ``n``, ``s1``, ``s2``.
 
     The variance numerator ``n*s2 - s1^2`` is computed exactly, so results do
     not depend on partitioning or summation order (and a constant series has
-    ``sd`` exactly 0).
+    ``sd`` exactly 0). Only sums beyond 38 digits fall back to doubles.
     """
-    n = F.col("n").cast("decimal(38,0)")
-    var_num = (n * F.col("s2") - F.col("s1") * F.col("s1")).cast("double")
-    n2 = F.col("n").cast("double") * F.col("n").cast("double")
-    return [(F.col("s1").cast("double") / F.col("n")).alias("mu"),
-            F.sqrt(var_num / n2).alias("sd")]
+    n, s1, s2 = (F.col(c).cast("double") for c in ("n", "s1", "s2"))
+    var_num = F.coalesce(_variance_numerator().cast("double"), F.greatest(n * s2 - s1 * s1, F.lit(0.0)))
+    return [(s1 / n).alias("mu"), F.sqrt(var_num / (n * n)).alias("sd")]
 
 
-def latency_baseline(traces: DataFrame, as_of=DEFAULT_AS_OF, days: float = 7) -> DataFrame:
-    """Per model: mean and population deviation of latency over ``ok`` calls."""
+def exceeds(value, z: float):
+    """Whether an integer ``value`` lies more than ``z`` deviations above the mean of ``n``, ``s1``, ``s2``.
+
+    Decided on whole numbers, ``n*value > s1`` and ``(n*value - s1)^2 > z^2 (n*s2 - s1^2)``,
+    because a quotient of doubles puts a call at exactly ``z`` on either side.
+    Needs ``mu`` and ``sd`` for numbers beyond 38 digits.
+    """
+    value = value.cast("decimal(38,0)")
+    above = F.try_subtract(F.try_multiply(F.col("n").cast("decimal(38,0)"), value), F.col("s1"))
+    bound = F.try_multiply(F.lit(Decimal(str(z)) ** 2), _variance_numerator())
+    exact = (above > 0) & (F.try_multiply(above, above) > bound)
+    return F.coalesce(exact, (value.cast("double") - F.col("mu")) / F.col("sd") > z)
+
+
+def latency_moments(traces: DataFrame, as_of=DEFAULT_AS_OF, days: float = 7) -> DataFrame:
+    """Per model: the sums ``n``, ``s1``, ``s2`` of latency over ``ok`` calls, with ``mu`` and ``sd``."""
     calls = window_calls(traces, as_of, days, columns=("model", "status", "latency_ms"))
     return (calls.where(F.col("status") == "ok")
             .groupBy("model").agg(*integer_moments("latency_ms"))
-            .select("model", *mean_and_deviation()))
+            .select("*", *mean_and_deviation()))
+
+
+def latency_baseline(traces: DataFrame, as_of=DEFAULT_AS_OF, days: float = 7) -> DataFrame:
+    """Per model: mean and population deviation of latency over ``ok`` calls."""
+    return latency_moments(traces, as_of, days).select("model", "mu", "sd")
 
 
 def latency_spikes(traces: DataFrame, as_of=DEFAULT_AS_OF, hours: float = 1,
@@ -69,11 +92,11 @@ def latency_spikes(traces: DataFrame, as_of=DEFAULT_AS_OF, hours: float = 1,
     Models with zero deviation have no z-score. Keeps the ``limit`` largest
     z across all models, ties broken by smaller id (all when ``limit`` is None).
     """
-    baseline = latency_baseline(traces, as_of, baseline_days).where(F.col("sd") > 0)
+    baseline = latency_moments(traces, as_of, baseline_days).where(F.col("sd") > 0)
     recent = window_calls(traces, as_of, hours=hours, columns=("model", "latency_ms"))
     scored = (recent.join(baseline, "model")
               .withColumn("z", (F.col("latency_ms") - F.col("mu")) / F.col("sd"))
-              .where(F.col("z") > z)
+              .where(exceeds(F.col("latency_ms"), z))
               .select("id", "model", "latency_ms", "mu", "sd", "z")
               .orderBy(F.desc("z"), F.asc("id")))
     return scored.limit(limit) if limit is not None else scored
@@ -127,9 +150,13 @@ FINDING_COLUMNS = ("kind", "trace_id", "model", "use_case_id", "department_id",
                    "score", "severity", "z_score", "context")
 
 
+def _stored_z():
+    """``z`` rounded to three places, at most 999.999."""
+    return F.least(F.round("z", 3).cast("decimal(20,3)"), F.lit(Z_SCORE_CAP)).cast("decimal(6,3)")
+
+
 def spike_findings(spikes: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Latency spikes as findings: score ``min(1, z/10)``, stored z capped at 999.999."""
-    z_round = F.least(F.round("z", 3).cast("decimal(20,3)"), F.lit(Z_SCORE_CAP))
     score = F.least(F.lit(1.0), F.col("z") / 10.0)
     return spikes.select(
         F.lit("latency_spike").alias("kind"), F.col("id").alias("trace_id"), "model",
@@ -137,7 +164,7 @@ def spike_findings(spikes: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
         F.lit(None).cast("int").alias("department_id"),
         F.lit(None).cast("timestamp").alias("bucket"),
         score.alias("score"), grade_severity(score).alias("severity"),
-        z_round.cast("decimal(6,3)").alias("z_score"),
+        _stored_z().alias("z_score"),
         F.to_json(F.struct("model", "latency_ms", "mu", "sd")).alias("context"), *carry)
 
 
@@ -188,27 +215,67 @@ def group_outliers(traces: DataFrame, as_of=DEFAULT_AS_OF, days: float = 7, z: f
                    metrics: tuple[str, ...] = ("cost_usd", "latency_ms")) -> DataFrame:
     """Calls whose metric is more than ``z`` deviations above their (model, use case) mean.
 
-    Group statistics are aggregated (partial aggregation copes with a hot
-    group) and joined back; the group table is bounded by models times use
-    cases, so it plans as a broadcast.
+    Metrics are integer or decimal columns, counted in their smallest unit
+    (money in millionths), so the comparison is exact. Group statistics are
+    aggregated (partial aggregation copes with a hot group) and joined back;
+    the group table is bounded by models times use cases, so it plans as a
+    broadcast.
     """
     calls = window_calls(traces, as_of, days, columns=("model", "use_case_id", *metrics))
-    pairs = ", ".join(f"'{m}', CAST({m} AS DOUBLE)" for m in metrics)
+    units = {m: 10 ** getattr(traces.schema[m].dataType, "scale", 0) for m in metrics}
+    parts = ", ".join(f"'{m}', CAST({m} * {u} AS DECIMAL(38,0)), {u}D" for m, u in units.items())
     values = calls.selectExpr("id", "model", "use_case_id",
-                              f"stack({len(metrics)}, {pairs}) AS (metric, value)")
+                              f"stack({len(metrics)}, {parts}) AS (metric, amount, unit)")
     key = ["metric", "model", "use_case_id"]
-    stats = (values.groupBy(*key)
-             .agg(F.avg("value").alias("mu"), F.stddev_pop("value").alias("sd"))
-             .where(F.col("sd") > 0)
-             .select(*[F.col(k).alias(f"g_{k}") for k in key], "mu", "sd"))
+    stats = (values.groupBy(*key).agg(*integer_moments("amount"))
+             .select(*[F.col(k).alias(f"g_{k}") for k in key], "n", "s1", "s2", *mean_and_deviation())
+             .where(F.col("sd") > 0))
     joined = values.join(stats, [values[k].eqNullSafe(stats[f"g_{k}"]) for k in key])
-    zc = (F.col("value") - F.col("mu")) / F.col("sd")
-    return (joined.select("id", "metric", "model", "use_case_id",
-                          "value", "mu", "sd", zc.alias("z"))
-            .where(F.col("z") > z)
+    amount = F.col("amount").cast("double")
+    return (joined.where(exceeds(F.col("amount"), z))
+            .select("id", "metric", "model", "use_case_id", (amount / F.col("unit")).alias("value"),
+                    (F.col("mu") / F.col("unit")).alias("mu"), (F.col("sd") / F.col("unit")).alias("sd"),
+                    ((amount - F.col("mu")) / F.col("sd")).alias("z"))
             .withColumn("severity", grade_severity(F.least(F.lit(1.0), F.col("z") / 10.0))))
 
 
+def cost_outlier_findings(outliers: DataFrame) -> DataFrame:
+    """Rows of :func:`group_outliers` about cost as findings, graded as they are there."""
+    return outliers.select(
+        F.lit("cost_outlier").alias("kind"), F.col("id").alias("trace_id"), "model", "use_case_id",
+        F.lit(None).cast("int").alias("department_id"), F.lit(None).cast("timestamp").alias("bucket"),
+        F.least(F.lit(1.0), F.col("z") / 10.0).alias("score"), "severity", _stored_z().alias("z_score"),
+        F.to_json(F.struct("model", "use_case_id", F.col("value").alias("cost_usd"), "mu", "sd")).alias("context"))
+
+
+SEVERITIES = ("critical", "warn", "info")  # the worst first
+
+
+def flagged_calls(anomalies: DataFrame, traces: DataFrame, departments: DataFrame,
+                  use_cases: DataFrame) -> DataFrame:
+    """One row per call that findings name: their number, kinds and worst severity, and the call itself.
+
+    Findings about no call, or about one that is gone, are left out. A
+    severity outside ``SEVERITIES`` ranks after them, by its text. Findings
+    are summed before they meet the traces.
+    """
+    grade = F.coalesce(F.array_position(F.array(*map(F.lit, reversed(SEVERITIES))), F.col("severity")), F.lit(0))
+    flagged = (anomalies.where(F.col("trace_id").isNotNull()).groupBy("trace_id").agg(
+        F.count(F.lit(1)).alias("reports"), F.sort_array(F.collect_set("kind")).alias("kinds"),
+        F.min_by("severity", F.struct(-grade, "severity")).alias("severity"),
+        F.min("detected_at").alias("first_detected"), F.max("detected_at").alias("last_detected"),
+        F.max("z_score").alias("max_z")))
+    about = ("ts", "user_email", "model", "status", "latency_ms", "cost_usd", "department_id", "use_case_id")
+    calls = traces_once(traces.select(F.col("id").alias("trace_id"), *about)
+                        .join(flagged.select("trace_id"), "trace_id", "left_semi"))
+    return (flagged.join(calls, "trace_id")
+            .join(departments.select(F.col("id").alias("department_id"), F.col("name").alias("department")),
+                  "department_id", "left")
+            .join(use_cases.select(F.col("id").alias("use_case_id"), F.col("name").alias("use_case")),
+                  "use_case_id", "left")
+            .select(*flagged.columns, *about[:6], "department", "use_case"))
+
+
 def hallucination_flags(traces: DataFrame, as_of=DEFAULT_AS_OF, days: float = 7,
                         threshold: str = "0.700") -> DataFrame:
     """Every call in the window scoring strictly above ``threshold`` (exact decimal)."""
@@ -340,23 +407,26 @@ def backfill(traces: DataFrame, first=DEFAULT_AS_OF, last=DEFAULT_AS_OF,
                .groupBy("model", "c").agg(*integer_moments("latency_ms")))
     baseline = (_runs_served(ok_sums, ["model"], ["n", "s1", "s2"],
                              baseline_days * 24 // step_hours, last_run)
-                .select("model", "run", *mean_and_deviation())
+                .select("model", "run", "n", "s1", "s2", *mean_and_deviation())
                 .where(F.col("sd") > 0))
 
-    # Spike candidates: only calls above the lowest threshold of any run,
-    # each matched to the runs whose window holds it (k <= c + ws - 1).
+    # Spike candidates: only calls above the lowest threshold of any run (with room for rounding),
+    # each matched to the runs whose window holds it (k <= c + ws - 1). Within a model and run, z
+    # grows with latency, so a run's worst calls are among the slowest of each model and step.
     floor_by_model = (baseline.groupBy("model")
-                      .agg(F.min(F.col("mu") + F.lit(spike_z) * F.col("sd")).alias("floor")))
+                      .agg(F.min(F.col("mu") + F.lit(spike_z) * F.col("sd") - 1).alias("floor")))
+    slowest = F.row_number().over(Window.partitionBy("model", "c").orderBy(F.desc("latency_ms"), F.asc("id")))
     ws = spike_hours // step_hours
     candidates = (base.select("id", "model", "latency_ms", "c")
                   .join(floor_by_model, "model")
-                  .where(F.col("latency_ms") > F.col("floor")))
+                  .where(F.col("latency_ms") > F.col("floor"))
+                  .withColumn("place", slowest).where(F.col("place") <= spike_limit).drop("place"))
     upto = F.least(F.col("c") + (ws - 1), F.lit(last_run)).cast("bigint")
     spikes = (candidates.where(upto >= 0)
               .withColumn("run", F.explode(F.sequence(F.lit(0).cast("bigint"), upto)))
               .join(baseline, ["model", "run"])
               .withColumn("z", (F.col("latency_ms") - F.col("mu")) / F.col("sd"))
-              .where(F.col("z") > spike_z))
+              .where(exceeds(F.col("latency_ms"), spike_z)))
     rank = F.row_number().over(Window.partitionBy("run").orderBy(F.desc("z"), F.asc("id")))
     spikes = spikes.withColumn("rank", rank).where(F.col("rank") <= spike_limit)
     spike_rows = spike_findings(spikes, carry=("run",))

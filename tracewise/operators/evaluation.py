@@ -17,7 +17,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracewise.operators.ingest import NUMBER_TEXT
+from tracewise.functions.json_text import repeats_a_key, with_json_object
+from tracewise.operators.ingest import COST_LIMIT, NUMBER_TEXT
 from tracewise.sources.tables import one_per_id
 
 RATIONALE_MAX = 500
@@ -95,59 +96,59 @@ def run_by_id(runs: DataFrame, run_id: int | None = None) -> DataFrame:
 # Payloads and verdicts
 # ---------------------------------------------------------------------------
 
-def first_choice_text(payload: Column) -> Column:
-    """``choices[0].message.content`` of a chat-completion payload, if a string.
+def with_reply(replies: DataFrame) -> DataFrame:
+    """Add ``reply``, the JSON object in ``payload``, and ``text``, its ``choices[0].message.content``.
 
-    Null for text that is not JSON, is cut off, is an error object, or has no
-    or empty ``choices``.
+    ``text`` is null when that is not a string: for payloads that are not
+    JSON, are cut off, are an error object, or have no or empty ``choices``.
     """
-    v = F.try_parse_json(payload)
-    content = F.variant_get(v, "$.choices[0].message.content", "variant")
-    is_object = F.schema_of_variant(v).startswith("OBJECT")
-    is_text = F.schema_of_variant(content) == "STRING"
-    return F.when(is_object & is_text, F.try_variant_get(content, "$", "string"))
+    content = F.variant_get("reply", "$.choices[0].message.content", "variant")
+    return (with_json_object(replies, "reply", F.col("payload")).withColumn("content", content)
+            .withColumn("text", F.when(F.schema_of_variant("content") == "STRING",
+                                       F.try_variant_get("content", "$", "string"))).drop("content"))
 
 
 def _int_at(v: Column, path: str) -> Column:
     return F.coalesce(F.try_variant_get(v, path, "int"), F.lit(0))
 
 
+def _asked_answers(replies: DataFrame) -> DataFrame:
+    """:func:`extract_completion_usage` with the time of each request."""
+    answers = with_reply(one_per_id(replies.where(F.col("role") == "answer"), "reply_id"))
+    ok, v = F.col("text").isNotNull(), F.col("reply")
+    cost = F.round(F.coalesce(F.try_variant_get(v, "$.usage.cost", "decimal(38,12)"), F.lit(0)), 6)
+    cost = F.when(F.abs(cost) < F.lit(COST_LIMIT), cost.cast("decimal(10,6)"))
+    return answers.select(
+        "requested_at", "reply_id", "run_id", "model", "prompt_idx", "latency_ms", ok.alias("ok"),
+        F.col("text").alias("response"),
+        F.when(ok, _int_at(v, "$.usage.prompt_tokens")).alias("prompt_tokens"),
+        F.when(ok, _int_at(v, "$.usage.completion_tokens")).alias("completion_tokens"),
+        F.when(ok, cost).alias("cost_usd"))
+
+
 def extract_completion_usage(replies: DataFrame) -> DataFrame:
     """Answer payloads as response text, token counts, cost and an ``ok`` flag.
 
-    Missing usage fields count as 0; cost is rounded half up to 6 places.
+    Missing usage fields count as 0; cost is rounded half up to 6 places, and
+    null when it reaches 10000, which its column cannot hold.
     Failed payloads keep ``ok`` false and null fields.
     """
-    answers = one_per_id(replies.where(F.col("role") == "answer"), "reply_id")
-    v = F.try_parse_json("payload")
-    text = first_choice_text(F.col("payload"))
-    ok = text.isNotNull()
-    cost = F.round(F.coalesce(F.try_variant_get(v, "$.usage.cost", "decimal(38,12)"),
-                              F.lit(0)), 6).cast("decimal(10,6)")
-    return answers.select(
-        "reply_id", "run_id", "model", "prompt_idx", "latency_ms", ok.alias("ok"),
-        text.alias("response"),
-        F.when(ok, _int_at(v, "$.usage.prompt_tokens")).alias("prompt_tokens"),
-        F.when(ok, _int_at(v, "$.usage.completion_tokens")).alias("completion_tokens"),
-        F.when(ok, cost).alias("cost_usd"))
+    return _asked_answers(replies).drop("requested_at")
 
 
-def score_text(text: Column) -> tuple[Column, Column]:
-    """(quality_score, judge_rationale) from a judge's reply text.
+def with_scores(df: DataFrame, text: str) -> DataFrame:
+    """Add ``quality_score`` and ``judge_rationale``, read from a judge's reply in column ``text``.
 
     The text from its first ``{`` to its last ``}`` must be exactly one JSON
-    object without repeated keys (it is parsed wrapped in ``[...]``, so two
-    objects fail). ``score`` defaults to 0 and must be a number or numeric
+    object that names no member twice. ``score`` defaults to 0 and must be a number or numeric
     text; the quality is score / 10 rounded half up to 3 places, unclamped,
     and below 10. The rationale is ``reason`` (text as is, other values as
     JSON, absent or null as empty), cut to 500 characters. Anything else
     leaves both null.
     """
-    body = F.regexp_extract(text, r"(?s)\{.*\}", 0)
-    parsed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    one_object = (F.schema_of_variant(parsed).startswith("ARRAY<OBJECT")
-                  & (F.try_variant_get(parsed, "$[1]", "variant").isNull()))
-    obj = F.variant_get(parsed, "$[0]", "variant")
+    body, obj = F.col("verdict_text"), F.col("verdict")
+    read = with_json_object(df.withColumn("verdict_text", F.regexp_extract(text, r"(?s)\{.*\}", 0)), "verdict", body)
+    one_object = obj.isNotNull() & ~F.coalesce(repeats_a_key(body), F.lit(False))
     score = F.variant_get(obj, "$.score", "variant")
     kind = F.schema_of_variant(score)
     numeric = kind.startswith("DECIMAL") | kind.isin("BIGINT", "DOUBLE")
@@ -157,7 +158,7 @@ def score_text(text: Column) -> tuple[Column, Column]:
              .when((kind == "STRING") & score_text_value.rlike(NUMBER_TEXT),
                    F.trim(score_text_value).try_cast("decimal(38,12)")))
     quality = F.round(value / F.lit(10), 3)
-    scored = (F.length(body) > 0) & one_object & quality.isNotNull() \
+    scored = one_object & quality.isNotNull() \
         & (F.abs(quality) < F.lit(QUALITY_LIMIT))
     reason = F.variant_get(obj, "$.reason", "variant")
     reason_kind = F.schema_of_variant(reason)
@@ -165,25 +166,49 @@ def score_text(text: Column) -> tuple[Column, Column]:
                  .when(reason_kind == "STRING", F.try_variant_get(reason, "$", "string"))
                  .otherwise(F.to_json(reason)))
     scored = F.coalesce(scored, F.lit(False))
-    return (F.when(scored, quality.cast("decimal(4,3)")),
-            F.when(scored, F.substring(rationale, 1, RATIONALE_MAX)))
+    return (read.withColumn("quality_score", F.when(scored, quality.cast("decimal(4,3)")))
+            .withColumn("judge_rationale", F.when(F.col("quality_score").isNotNull(),
+                                                  F.substring(rationale, 1, RATIONALE_MAX)))
+            .drop("verdict_text", "verdict"))
+
+
+def _asked_verdicts(replies: DataFrame) -> DataFrame:
+    """:func:`score_verdicts` with the time of each request."""
+    judged = with_reply(one_per_id(replies.where(F.col("role") == "judge"), "reply_id"))
+    return with_scores(judged, "text").select("requested_at", "reply_id", "run_id", "model", "prompt_idx",
+                                              *VERDICT_COLUMNS)
 
 
 def score_verdicts(replies: DataFrame) -> DataFrame:
     """Judge payloads as a quality score in 0..1 and a short rationale."""
-    judged = one_per_id(replies.where(F.col("role") == "judge"), "reply_id")
-    quality, rationale = score_text(first_choice_text(F.col("payload")))
-    return judged.select("reply_id", "run_id", "model", "prompt_idx",
-                         quality.alias("quality_score"), rationale.alias("judge_rationale"))
+    return _asked_verdicts(replies).drop("requested_at")
 
 
 TASK_KEY = ["run_id", "model", "prompt_idx"]
+ANSWER_COLUMNS = ["response", "latency_ms", "cost_usd", "prompt_tokens", "completion_tokens"]
+VERDICT_COLUMNS = ["quality_score", "judge_rationale"]
 
 
-def _first_per_task(df: DataFrame, value_cols: list[str]) -> DataFrame:
-    """The row with the earliest ``requested_at`` (then smallest ``reply_id``) per task."""
-    pick = F.min_by(F.struct(*value_cols), F.struct("requested_at", "reply_id"))
-    return df.groupBy(*TASK_KEY).agg(pick.alias("first")).select(*TASK_KEY, "first.*")
+def _first_per_task(df: DataFrame, value_cols: list[str], usable: Column | None = None) -> DataFrame:
+    """The row with the earliest ``requested_at`` (then smallest ``reply_id``) per task.
+
+    Only ``usable`` rows count. They are told apart while grouping: as a filter,
+    the condition would move below the parsing and parse every payload again.
+    """
+    order = F.struct("requested_at", "reply_id")
+    pick = F.min_by(F.struct(*value_cols), order if usable is None else F.when(usable, order))
+    return (df.groupBy(*TASK_KEY).agg(pick.alias("first")).where(F.col("first").isNotNull())
+            .select(*TASK_KEY, "first.*"))
+
+
+def first_answers(replies: DataFrame) -> DataFrame:
+    """The first successful answer of each task."""
+    return _first_per_task(_asked_answers(replies), ANSWER_COLUMNS, F.col("ok"))
+
+
+def first_verdicts(replies: DataFrame) -> DataFrame:
+    """The first judge reply for each task."""
+    return _first_per_task(_asked_verdicts(replies), VERDICT_COLUMNS)
 
 
 def eval_results(runs: DataFrame, replies: DataFrame) -> DataFrame:
@@ -192,17 +217,58 @@ def eval_results(runs: DataFrame, replies: DataFrame) -> DataFrame:
     The first successful answer of a task is kept, and the first judge reply
     for the same task supplies the verdict (null when absent or unscored).
     """
-    timing = one_per_id(replies.select("reply_id", "requested_at"), "reply_id")
-    answers = (extract_completion_usage(replies).where(F.col("ok"))
-               .join(runs.select(F.col("id").alias("run_id")), "run_id", "left_semi")
-               .join(timing, "reply_id"))
-    answer = _first_per_task(answers, ["response", "latency_ms", "cost_usd", "prompt_tokens",
-                                       "completion_tokens"])
-    verdicts = score_verdicts(replies).join(timing, "reply_id")
-    verdict = _first_per_task(verdicts, ["quality_score", "judge_rationale"])
-    return (answer.join(verdict, TASK_KEY, "left")
-            .select("run_id", "model", "prompt_idx", "response", "latency_ms", "cost_usd",
-                    "prompt_tokens", "completion_tokens", "quality_score", "judge_rationale"))
+    known = replies.join(runs.select(F.col("id").alias("run_id")), "run_id", "left_semi")
+    return (first_answers(known).join(first_verdicts(known), TASK_KEY, "left")
+            .select(*TASK_KEY, *ANSWER_COLUMNS, *VERDICT_COLUMNS))
+
+
+def compare_models(runs: DataFrame, results: DataFrame) -> DataFrame:
+    """Every model's judged quality on each prompt of a run, side by side, with the best model named.
+
+    One row per position in a run's prompt set. Each model of the run has an
+    entry, in order of its name, null when it has no scored result; equal
+    qualities go to the smaller name. Results for models or positions that
+    the run does not list are ignored.
+    """
+    cells = (runs.select(F.col("id").alias("run_id"), F.array_distinct("models").alias("models"),
+                         F.posexplode("prompt_set").alias("prompt_idx", "prompt"))
+             .select("run_id", "prompt_idx", "prompt", F.explode_outer("models").alias("model"))
+             .join(results.select(*TASK_KEY, F.col("quality_score").alias("quality")), TASK_KEY, "left"))
+    entry = F.struct("model", "quality")
+    best = F.min_by(entry, F.when(F.col("quality").isNotNull(), F.struct(-F.col("quality"), "model")))
+    return (cells.groupBy("run_id", "prompt_idx", "prompt")
+            .agg(F.sort_array(F.collect_list(F.when(F.col("model").isNotNull(), entry))).alias("qualities"),
+                 best.alias("best"))
+            .select("run_id", "prompt_idx", "prompt", "qualities", F.col("best.model").alias("best_model"),
+                    F.col("best.quality").alias("best_quality")))
+
+
+def routing_savings(calls: DataFrame, use_cases: DataFrame, results: DataFrame) -> DataFrame:
+    """What low-criticality calls would save on the cheapest model judged at least as good as theirs.
+
+    ``calls`` has ``use_case_id``, ``model``, ``cost_usd`` and ``total_tokens``. A model's rate is its
+    cost per token over all of them, its quality the mean of its scored results. Both are quotients
+    of whole numbers, so equal ones compare as equal. Models are compared in a table with one row each.
+    """
+    micros = (F.col("cost") * 1_000_000).cast("double")
+    spent = calls.groupBy("use_case_id", "model").agg(
+        F.count(F.lit(1)).alias("calls"), F.sum("cost_usd").alias("cost"), F.sum("total_tokens").alias("tokens"))
+    rates = (spent.groupBy("model").agg(F.sum("cost").alias("cost"), F.sum("tokens").alias("tokens"))
+             .where((F.col("tokens") > 0) & (F.col("cost") >= 0))
+             .select("model", (micros / F.col("tokens")).alias("rate")))
+    quality = results.where(F.col("quality_score").isNotNull()).groupBy("model").agg(
+        ((F.sum("quality_score") * 1000).cast("double") / F.count(F.lit(1))).alias("quality"))
+    models = rates.join(quality, "model")
+    other = models.select(*[F.col(c).alias(f"other_{c}") for c in models.columns])
+    best = (models.join(other, (F.col("other_rate") < F.col("rate")) & (F.col("other_quality") >= F.col("quality")))
+            .groupBy("model", "rate").agg(F.min(F.struct("other_rate", "other_model")).alias("best"))
+            .select("model", F.col("best.other_model").alias("best_model"),
+                    (1 - F.col("best.other_rate") / F.col("rate")).alias("share")))
+    low = use_cases.where(F.col("criticality") == "low").select(F.col("id").alias("use_case_id"))
+    cost = F.col("cost").cast("double")
+    return (spent.join(low, "use_case_id", "left_semi").join(best, "model", "left")
+            .select("use_case_id", "model", "calls", cost.alias("cost"), "best_model",
+                    (cost * F.coalesce("share", F.lit(0.0))).alias("saving")))
 
 
 def eval_failures(runs: DataFrame, replies: DataFrame) -> DataFrame:

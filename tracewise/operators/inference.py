@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracewise.operators.evaluation import score_text
+from tracewise.operators.evaluation import with_scores
 
 
 class ModelClient(Protocol):
@@ -101,7 +101,5 @@ def judge_completions(tasks: DataFrame, completions: DataFrame,
         answered = answered.repartition(partitions, "run_id", "prompt_idx", "model")
     verdicts = answered.mapInPandas(_call_rows(client_factory, JUDGE_SYSTEM, "judge_model"),
                                     COMPLETION_SCHEMA)
-    quality, rationale = score_text(F.when(F.col("ok"), F.col("response")))
-    return verdicts.select("run_id", "prompt_idx", "model", quality.alias("quality_score"),
-                           rationale.alias("judge_rationale"),
-                           F.col("ok").alias("judge_ok"))
+    return with_scores(verdicts, "response").select("run_id", "prompt_idx", "model", "quality_score",
+                                                    "judge_rationale", F.col("ok").alias("judge_ok"))

@@ -5,8 +5,8 @@ object with the required fields of the right types, its department names an
 existing department exactly and its use case exists within that department.
 Everything else is quarantined with the first reason that applies:
 ``malformed`` (not a JSON object), ``invalid`` (missing or mistyped field,
-null where not allowed, unknown status, non-object meta, cost of 10000 or
-more), ``unknown_department``, ``unknown_use_case``.
+null where not allowed, unknown status, non-object meta, a number that its
+column cannot hold, the token total included), ``unknown_department``, ``unknown_use_case``.
 
 The body is parsed once into a VARIANT; every check reads typed paths of it,
 so validation stays inside Spark's generated code.
@@ -19,6 +19,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracewise.functions.json_text import with_json_object
 from tracewise.sources.schemas import TRACE_STATUSES, TRACES
 from tracewise.sources.tables import one_per_id
 
@@ -28,7 +29,7 @@ DEFAULT_PROVIDER = "openrouter"
 DEFAULT_STATUS = "ok"
 COST_LIMIT = Decimal("10000")
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?0*[0-9]{1,10}$"  # an int has at most ten digits after leading zeros
 NUMBER_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
@@ -51,8 +52,8 @@ def _integer(node: Column) -> tuple[Column, Column]:
     numeric = kind.startswith("DECIMAL") | (kind == "DOUBLE") | (kind == "BIGINT")
     as_dec = F.try_variant_get(node, "$", "decimal(38,6)")
     whole_number = numeric & as_dec.isNotNull() & (as_dec == F.floor(as_dec))
-    whole_text = (kind == "STRING") & as_text.rlike(INTEGER_TEXT) & (F.length(as_text) <= 12)
-    value = F.when(whole_number, as_dec).when(whole_text, as_text.cast("decimal(38,0)"))
+    whole_text = (kind == "STRING") & as_text.rlike(INTEGER_TEXT)
+    value = F.when(whole_number, as_dec).when(whole_text, as_text.try_cast("decimal(38,0)"))
     in_range = value.between(INT_MIN, INT_MAX)
     ok = (whole_number | whole_text) & F.coalesce(in_range, F.lit(False))
     return ok, F.when(ok, value.cast("int"))
@@ -81,10 +82,8 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     ``reason`` is ``malformed`` or ``invalid`` for rejected bodies and null
     for bodies that pass validation (name resolution comes later).
     """
-    rows = one_per_id(feed.select("seq", "received_at", "body"), "seq") \
-        .withColumn("__v", F.try_parse_json("body"))
+    rows = with_json_object(one_per_id(feed.select("seq", "received_at", "body"), "seq"), "__v", F.col("body"))
     v = F.col("__v")
-    is_object = _kind(v).startswith("OBJECT")
     node = {name: F.variant_get(v, f"$.{name}", "variant")
             for name in (*REQUIRED_TEXT, *REQUIRED_INT, "cost_usd", "provider", "status",
                          "error_msg", "meta")}
@@ -92,6 +91,8 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     checks = [F.coalesce(kinds[name] == "STRING", F.lit(False)) for name in REQUIRED_TEXT]
     ints = {name: _integer(node[name]) for name in REQUIRED_INT}
     checks += [ok for ok, _ in ints.values()]
+    total = ints["prompt_tokens"][1].cast("bigint") + ints["completion_tokens"][1].cast("bigint")
+    checks.append(total.between(INT_MIN, INT_MAX))
     cost_ok, cost = _money(node["cost_usd"])
     checks.append(cost_ok)
     provider_ok = kinds["provider"].isNull() | (kinds["provider"] == "STRING")
@@ -108,7 +109,7 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     def text(name):
         return F.try_variant_get(node[name], "$", "string")
 
-    reason = F.when(~F.coalesce(is_object, F.lit(False)), F.lit("malformed")) \
+    reason = F.when(v.isNull(), F.lit("malformed")) \
         .when(~valid, F.lit("invalid"))
     return rows.select(
         "seq", "received_at", "body", reason.alias("reason"),

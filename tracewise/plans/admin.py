@@ -75,7 +75,7 @@ def retention_purge(spark: SparkSession, tables_dir: str, cutoff=RETENTION_CUTOF
     anomalies = read_table(spark, tables_dir, "anomalies")
     kept_traces, kept_findings, summary = maintenance.retention_split(traces, anomalies, cutoff)
     write_parquet(summary.coalesce(1), f"{out}/summary")
-    write_by_day(with_ts_date(kept_traces), f"{out}/traces")
+    write_by_day(with_ts_date(kept_traces), f"{out}/traces", whole_table=True)
     write_parquet(kept_findings, f"{out}/anomalies")
     return spark.read.parquet(f"{out}/summary").select(
         "table_name", F.col("kept").cast("bigint"), F.col("deleted").cast("bigint"))

@@ -16,23 +16,17 @@ from pyspark.sql import types as T
 from tracewise.operators import ingest
 from tracewise.session import work_dir
 from tracewise.sources.schemas import TRACES
-from tracewise.sources.tables import one_per_id, read_table, with_ts_date, write_by_day
+from tracewise.sources.tables import one_per_id, read_if_written, read_table, with_ts_date, write_by_day
 
 INGESTED_SCHEMA = T.StructType([T.StructField("seq", T.LongType())] + list(TRACES.fields)
                                + [T.StructField("ts_date", T.DateType())])
+LOADED_SCHEMA = T.StructType(list(TRACES.fields) + [T.StructField("ts_date", T.DateType())])
 QUARANTINE_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("received_at", T.TimestampType()),
     T.StructField("body", T.StringType()), T.StructField("reason", T.StringType()),
     T.StructField("received_date", T.DateType())])
 
 
-def _read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:  # nothing written there yet
-        return None
-
-
 def max_trace_id(frames: list[DataFrame | None]) -> int:
     """The largest trace id across ``frames`` (0 when all are empty)."""
     best = 0
@@ -54,12 +48,12 @@ def ingest_id_base(spark: SparkSession, traces_path: str,
     across runs.
     """
     side = f"{traces_path.rstrip('/')}.id_base"
-    kept = _read_or_none(spark, side, T.StructType([T.StructField("base", T.LongType())]))
+    kept = read_if_written(spark, side, T.StructType([T.StructField("base", T.LongType())]))
     if kept is not None:
         row = kept.first()
         if row is not None:
             return int(row["base"])
-    base = max_trace_id([base_traces, _read_or_none(spark, traces_path, INGESTED_SCHEMA)])
+    base = max_trace_id([base_traces, read_if_written(spark, traces_path, INGESTED_SCHEMA)])
     spark.createDataFrame([(base,)], "base bigint").coalesce(1).write.mode("overwrite") \
         .parquet(side)
     return base
@@ -78,8 +72,8 @@ def ingest_batch(spark: SparkSession, feed: DataFrame, departments: DataFrame,
     days = [r[0] for r in feed.select(F.to_date("received_at").alias("d")).distinct().collect()]
     if not days:
         return
-    stored = _read_or_none(spark, traces_path, INGESTED_SCHEMA)
-    held = _read_or_none(spark, quarantine_path, QUARANTINE_SCHEMA)
+    stored = read_if_written(spark, traces_path, INGESTED_SCHEMA)
+    held = read_if_written(spark, quarantine_path, QUARANTINE_SCHEMA)
     if id_base is None:
         id_base = ingest_id_base(spark, traces_path, base_traces)
     records = ingest.feed_records(feed, departments, use_cases)
@@ -92,11 +86,10 @@ def ingest_batch(spark: SparkSession, feed: DataFrame, departments: DataFrame,
     records = records.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         accepted = with_ts_date(ingest.accepted_traces(records, id_base))
-        write_by_day(accepted, traces_path, mode="append", files_per_day=1)
+        write_by_day(accepted, traces_path, mode="append")
         rejected = ingest.quarantined(records).withColumn("received_date",
                                                           F.to_date("received_at"))
-        write_by_day(rejected, quarantine_path, mode="append", files_per_day=1,
-                     day_col="received_date", spread_col="seq")
+        write_by_day(rejected, quarantine_path, mode="append", day_col="received_date")
     finally:
         records.unpersist()
 
@@ -128,18 +121,30 @@ def quarantine_trace_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("seq", "received_at", "body", "reason")
 
 
-def load_traces(traces: DataFrame, path: str, files_per_day: int = 8) -> None:
-    """Load exported trace history into a day-partitioned traces table.
+def load_traces(traces: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
+    """Add exported trace history to a day-partitioned traces table.
 
     One row per id (repeated rows are identical copies), so jobs reading the
     loaded table can set ``spark.tracewise.traces.uniqueIds=true`` and skip
     their de-duplication shuffle. Rows breaking a declared rule are kept as
-    they are. The write uses dynamic partition
-    overwrite: files go to a staging folder and replace the touched days only
-    when the job commits, so a failed load leaves the table unchanged, and
-    loading the same input again gives the same table.
+    they are. Calls that the table holds already are not added again, so
+    exports may overlap, and loading one twice changes nothing. Files appear
+    when the job commits; a failed job adds none.
+
+    A count per day, which reads only the times, sets how many files a day is
+    spread over. Prompts and responses are then shuffled once, and copies meet there.
     """
-    write_by_day(with_ts_date(one_per_id(traces)), path, files_per_day=files_per_day)
+    calls = with_ts_date(traces)
+    days = calls.groupBy(F.col("ts_date").alias("day")).agg(
+        F.ceil(F.count(F.lit(1)) / rows_per_file).alias("files"))
+    spread = calls.join(days, calls["ts_date"].eqNullSafe(days["day"])).withColumn(
+        "file", F.pmod(F.xxhash64("id"), F.col("files")))
+    new = one_per_id(spread.repartition("ts_date", "file").select(*calls.columns, "file")).drop("file")
+    stored = read_if_written(traces.sparkSession, path, LOADED_SCHEMA)
+    if stored is not None:
+        held = stored.join(days, stored["ts_date"].eqNullSafe(days["day"]), "left_semi").select("id")
+        new = new.join(held, "id", "left_anti").select(*calls.columns)
+    new.write.mode("append").partitionBy("ts_date").parquet(path)
 
 
 def bulk_load_traces(spark: SparkSession, tables_dir: str, out_path: str | None = None
@@ -147,5 +152,4 @@ def bulk_load_traces(spark: SparkSession, tables_dir: str, out_path: str | None
     """Bulk-load the ``traces`` table under ``tables_dir``; returns the loaded table."""
     path = out_path or work_dir(spark, "traces_load")
     load_traces(read_table(spark, tables_dir, "traces"), path)
-    schema = T.StructType(list(TRACES.fields) + [T.StructField("ts_date", T.DateType())])
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(LOADED_SCHEMA).parquet(path)

@@ -46,8 +46,7 @@ def daily_rollup(spark: SparkSession, tables_dir: str, out_path: str | None = No
     """
     path = out_path or work_dir(spark, "daily_rollup")
     rollup = rollups.daily_rollup(read_table(spark, tables_dir, "traces"))
-    write_by_day(rollup.withColumn("ts_date", rollup["day"].cast("date")), path,
-                 files_per_day=1, spread_col="model")
+    write_by_day(rollup.withColumn("ts_date", rollup["day"].cast("date")), path)
     return spark.read.parquet(path).select(*rollups.ROLLUP_COLUMNS)
 
 

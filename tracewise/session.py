@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 # adaptive execution for skewed keys and small shuffles, no web UI.
 BASE_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -55,10 +56,15 @@ def apply_runtime_conf(spark: SparkSession) -> None:
                 pass
 
 
-def ensure_utc(spark: SparkSession) -> None:
-    """Pin the session clock to UTC: days, buckets and labels are all UTC."""
-    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+def ensure_sql_rules(spark: SparkSession) -> None:
+    """Pin the session settings that results depend on.
+
+    Days, buckets and labels are all UTC. A JSON object that repeats a key is
+    still an object; the last value counts.
+    """
+    for key in ("spark.sql.session.timeZone", "spark.sql.variant.allowDuplicateKeys"):
+        if spark.conf.get(key) != BASE_CONF[key]:
+            spark.conf.set(key, BASE_CONF[key])
 
 
 def checkpoint_dir(spark: SparkSession) -> str:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tracewise.session import ensure_utc
+from tracewise.session import ensure_sql_rules
 from tracewise.sources.schemas import TABLES
 
 
@@ -18,13 +20,23 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read a stored table with its declared schema (no inference).
 
     A day-partitioned copy (``ts_date=...`` folders) reads the same way and
-    keeps ``ts_date``, which lets trailing windows prune whole days. Event
-    times are UTC, so the session clock is pinned to UTC.
+    keeps ``ts_date``, which lets trailing windows prune whole days. Pins the
+    session rules that results depend on, the UTC clock among them.
     """
-    ensure_utc(spark)
+    ensure_sql_rules(spark)
     return spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
 
 
+def read_if_written(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """The Parquet data at ``path``, or None when nothing was written there yet."""
+    try:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def one_per_id(df: DataFrame, key: str = "id", exact_copies: bool = True) -> DataFrame:
     """Keep one row per ``key``.
 
@@ -53,19 +65,16 @@ def with_ts_date(df: DataFrame, ts: str = "ts", out: str = "ts_date") -> DataFra
     return df.withColumn(out, F.to_date(F.col(ts)))
 
 
-def write_by_day(df: DataFrame, path: str, mode: str = "overwrite", files_per_day: int = 8,
-                 day_col: str = "ts_date", spread_col: str = "id") -> None:
-    """Write ``df`` partitioned by day, each day spread over ``files_per_day`` files.
+def write_by_day(df: DataFrame, path: str, mode: str = "overwrite", day_col: str = "ts_date",
+                 whole_table: bool = False) -> None:
+    """Write ``df`` partitioned by day, in files of the session's advisory partition size.
 
-    Rows are shuffled on (day, hash of ``spread_col`` mod ``files_per_day``),
-    so a large day is written by several tasks instead of one and a small
-    day does not leave a file per shuffle partition. Size ``files_per_day``
-    so a file holds a few hundred MB. With ``mode="overwrite"`` only the days
-    present in ``df`` are replaced (dynamic partition overwrite), and files
-    become visible only when the job commits.
+    The rows of a day come together, so a small day leaves one file, and
+    adaptive execution splits a day larger than that size over several tasks.
+    With ``mode="overwrite"`` only the days present in ``df`` are replaced, or
+    everything at ``path`` if ``df`` is the ``whole_table``.
     """
-    spread = F.pmod(F.xxhash64(spread_col), F.lit(files_per_day))
-    writer = df.repartition(F.col(day_col), spread).write.mode(mode)
+    writer = df.hint("rebalance", F.col(day_col)).write.mode(mode)
     if mode == "overwrite":
-        writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer = writer.option("partitionOverwriteMode", "static" if whole_table else "dynamic")
     writer.partitionBy(day_col).parquet(path)

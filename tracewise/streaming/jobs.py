@@ -31,8 +31,8 @@ from tracewise.functions.formatting import grade_severity
 from tracewise.operators import anomalies as A
 from tracewise.operators import quota as Q
 from tracewise.operators import rollups
-from tracewise.session import ensure_utc
-from tracewise.sources.tables import with_ts_date
+from tracewise.session import ensure_sql_rules
+from tracewise.sources.tables import read_if_written, with_ts_date
 from tracewise.sources.schemas import TRACES
 
 LATENESS = "31 hours"
@@ -42,7 +42,7 @@ END_OF_INPUT = datetime(9999, 1, 1, tzinfo=timezone.utc)
 def read_stream(spark: SparkSession, path: str, schema: T.StructType,
                 max_files_per_trigger: int | None = 1) -> DataFrame:
     """Parquet files landing in ``path``, oldest first, with a declared schema."""
-    ensure_utc(spark)
+    ensure_sql_rules(spark)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -85,7 +85,7 @@ def first_sightings(batch: DataFrame, batch_id: int, seen_path: str,
     """
     rows = with_ts_date(batch.where(F.col("id").isNotNull()).select(*columns).distinct())
     days = [r[0] for r in rows.select("ts_date").distinct().collect()]
-    seen = _read_or_none(batch.sparkSession, seen_path)
+    seen = read_if_written(batch.sparkSession, seen_path)
     if seen is not None and days:
         earlier = seen.where(F.col("ts_date").isin(days) & (F.col("batch_id") < batch_id))
         rows = rows.join(earlier.select("id"), "id", "left_anti")
@@ -99,13 +99,6 @@ def record_sightings(rows: DataFrame, batch_id: int, seen_path: str) -> None:
      .partitionBy("ts_date", "batch_id").parquet(seen_path))
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:  # nothing written yet
-        return None
-
-
 def start_daily_rollup(stream: DataFrame, deltas_path: str, checkpoint: str,
                        trigger: dict | None = None, seen_path: str | None = None
                        ) -> StreamingQuery:
@@ -189,11 +182,11 @@ SPIKE_COLUMNS = ("id", "ts", "model", "latency_ms", "mu", "sd", "z")
 
 
 def spikes_of(rows: DataFrame, baseline: DataFrame, z: float = 3) -> DataFrame:
-    """Calls more than ``z`` deviations above a fixed per-model baseline (one row per model)."""
-    fixed = baseline.where(F.col("sd") > 0).select("model", "mu", "sd")
+    """Calls more than ``z`` deviations above a fixed baseline (see ``anomalies.latency_moments``)."""
+    fixed = baseline.where(F.col("sd") > 0)
     return (rows.join(fixed, "model")
             .withColumn("z", (F.col("latency_ms") - F.col("mu")) / F.col("sd"))
-            .where(F.col("z") > z))
+            .where(A.exceeds(F.col("latency_ms"), z)))
 
 
 def start_latency_spikes(stream: DataFrame, baseline: DataFrame, out_path: str,
@@ -338,24 +331,26 @@ def read_findings(spark: SparkSession, findings_path: str) -> DataFrame:
 # Feed ingest
 # ---------------------------------------------------------------------------
 
-def start_feed_ingest(spark: SparkSession, feed_stream: DataFrame, departments: DataFrame,
-                      use_cases: DataFrame, traces_path: str, quarantine_path: str,
+def start_feed_ingest(spark: SparkSession, feed_stream: DataFrame,
+                      dimensions: Callable[[], tuple[DataFrame, DataFrame]],
+                      traces_path: str, quarantine_path: str,
                       checkpoint: str, base_traces: DataFrame | None = None,
                       trigger: dict | None = None) -> StreamingQuery:
     """Validate, resolve and store each micro-batch of the raw feed.
 
     A delivery already stored (by ``seq``) is skipped, within and across
-    micro-batches and restarts. Trace ids are the target's fixed id base
+    micro-batches and restarts. ``dimensions`` reads (departments, use cases)
+    and is called for every micro-batch, so that calls of a department added
+    while the stream runs are accepted. Trace ids are the target's fixed id base
     (:func:`tracewise.plans.ingestion.ingest_id_base`) plus ``seq``.
     """
     from tracewise.plans.ingestion import ingest_batch, ingest_id_base
 
-    dims_d = departments.cache()
-    dims_u = use_cases.cache()
     base = ingest_id_base(spark, traces_path, base_traces)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(spark, batch, dims_d, dims_u, traces_path, quarantine_path, id_base=base)
+        dims = dimensions()
+        ingest_batch(spark, batch, *dims, traces_path, quarantine_path, id_base=base)
 
     return (feed_stream.writeStream.foreachBatch(write)
             .option("checkpointLocation", checkpoint)

@@ -27,8 +27,7 @@ STORED_TRACES = T.StructType(list(TRACES.fields) + [T.StructField(ROLLUP_PARTITI
 
 def write_rollup(rollup: DataFrame, path: str) -> None:
     """Write rollup rows into ``path``, replacing only the days they cover."""
-    write_by_day(rollup.withColumn(ROLLUP_PARTITION, F.col("day").cast("date")), path,
-                 files_per_day=1, spread_col="model")
+    write_by_day(rollup.withColumn(ROLLUP_PARTITION, F.col("day").cast("date")), path)
 
 
 def read_rollup(spark: SparkSession, path: str) -> DataFrame:
