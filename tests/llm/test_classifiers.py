@@ -58,6 +58,22 @@ def test_held_out_accuracy(spark, corpus, module, label, folds, fold):
     assert len(unseen) > 100 and np.mean(unseen) > 0.97
 
 
+def test_telling_words_that_ordinary_texts_also_have(spark):
+    # Invented words again: endings vary, and every third ordinary text has one of them.
+    rng, rows = random.Random(8), []
+    for i in range(900):
+        words = rng.choices(WORDS, k=rng.randrange(100, 400))
+        toxic = i % 5 == 1
+        for at in rng.sample(range(len(words)), len(words) // 25 if toxic else i % 3 == 0):
+            words[at] = "snorv" + rng.choice(["ik", "ate", "ing", "o"])
+        rows.append((i, " ".join(words), int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train_toxicity_model(docs, docs)
+    unseen = [(model.score(t.encode()) >= toxicity.THRESHOLD) == bool(toxic) for i, t, toxic in rows
+              if zlib.crc32(str(i).encode()) % 3 == 1]
+    assert len(unseen) > 200 and np.mean(unseen) > 0.97
+
+
 def test_no_documents_or_labels(spark, corpus):
     docs = spark.read.parquet(f"{corpus}/documents.parquet")
     labels = spark.read.parquet(f"{corpus}/labels.parquet")
