@@ -46,6 +46,16 @@ def test_pattern_spans_stay_and_others_are_added():
     assert base == [(2, 0, 19)] and spans == [(2, 0, 19), (25, 3, 25 + len(token))]
 
 
+def test_secrets_right_beside_those_of_patterns():
+    # Random characters made up for the test.
+    token, key = "ghp_" + "aZ3kQ9xLm2Rt7VbN5cYw8PdF4gHj6KsE1uTq", "q8Zr2LxV0nTb7YkW4mJc9HsD1fGp6QaE3uRi5XoB"
+    for known, other in (("0123456789abcdef" * 2 + "01234567", token), ("AKIA" + "QWERTYUIOPASDFGH", key)):
+        text = f"see /repo/{known}/{other} there"
+        (base, spans), = find_secrets([text], train_secret_network())
+        (start, _, end), = set(spans) - set(base)
+        assert len(base) == 1 and start <= text.index(other) and end == text.index(other) + len(other)
+
+
 def test_odd_rows(spark, documents):
     docs = documents([(1, None), (1, ""), (None, "token: abcdef"), (3, "password=aaaaaa " * 50_000)], extra="found base")
     got = {r.doc_id: r.found for r in docs.select("doc_id", secrets(spark, "text").alias("found")).collect()}

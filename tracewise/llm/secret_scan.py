@@ -10,9 +10,7 @@ from __future__ import annotations
 
 import random
 import re
-from bisect import bisect_left
 from functools import lru_cache
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -141,20 +139,19 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 def find_secrets(texts: list[str], network: SecretNetwork) -> list[tuple[list, list]]:
     """For each text, the spans of the patterns, and all spans with those the network adds.
 
-    The network judges every candidate that no pattern's span touches. All candidates of a batch are
-    judged together.
+    The network judges every candidate in what the patterns' spans leave of a text, also right beside
+    them. All candidates of a batch are judged together.
     """
     results, asked, seen = [], [], []
     for number, text in enumerate(texts):
         base = pattern_spans(text)
         results.append((base, list(base)))
-        starts = [start for start, *_ in base]
-        reached = list(accumulate((end for *_, end in base), max))  # by the spans up to each
-        for m in CANDIDATE.finditer(text):
-            before = bisect_left(starts, m.end())
-            if not before or reached[before - 1] <= m.start():
+        at = 0
+        for start, _, end in [*base, (len(text), 0, len(text))]:
+            for m in CANDIDATE.finditer(text, at, max(at, start)):
                 asked.append((number, m.start(), m.end()))
                 seen.append(seen_characters(text, m.start(), m.end()))
+            at = max(at, end)
     for (number, start, end), score in zip(asked, network.score(seen)):
         if score >= network.threshold:
             results[number][1].append((start, 3, end))
