@@ -56,6 +56,13 @@ def test_secrets_right_beside_those_of_patterns():
         assert len(base) == 1 and start <= text.index(other) and end == text.index(other) + len(other)
 
 
+def test_every_part_of_a_long_candidate_counts():
+    # A random key made up for the test, in the middle of a path.
+    path, key = "/".join(["home", "letters", "summer", "notes", "river", "garden"] * 3), "q8Zr2LxV0nTb7YkW4mJc9HsD1fGp6QaE3uRi5XoB"
+    found = find_secrets([f"see {path} there", f"see {path}/{key}/{path} there"], train_secret_network())
+    assert [len(spans) for _, spans in found] == [0, 1]
+
+
 def test_odd_rows(spark, documents):
     docs = documents([(1, None), (1, ""), (None, "token: abcdef"), (3, "password=aaaaaa " * 50_000)], extra="found base")
     got = {r.doc_id: r.found for r in docs.select("doc_id", secrets(spark, "text").alias("found")).collect()}

@@ -28,26 +28,32 @@ ACCESS, HEX = re.compile("AKIA[A-Z0-9]{16,}"), re.compile("[0-9a-f]{24,}")
 CANDIDATE = re.compile("[A-Za-z0-9+/_=-][A-Za-z0-9+/_.=-]{14,}[A-Za-z0-9+/_=-]")
 MIN_VALUE = 6
 
-AROUND, HEAD, TAIL = 16, 40, 16  # characters seen: before and after, and of both ends of a candidate
-SEEN = 2 * AROUND + HEAD + TAIL
+AROUND, WINDOW = 16, 56  # characters seen: before and after, and of a candidate
+STEP = 16  # between windows of a long candidate, so that 40 characters in a row are always seen together
+SEEN = 2 * AROUND + WINDOW
+MARKED = bytes(code | 128 for code in range(256))
 EMBED, FILTERS, REACH, HIDDEN = 8, 24, 5, 16
 EXAMPLES, RECALL = 6000, 0.98
 
 
-def seen_characters(text: str, start: int, end: int) -> bytes:
-    """A candidate and its surroundings as a fixed number of character codes.
+def seen_characters(text: str, start: int, end: int, at: int | None = None) -> bytes:
+    """The window of a candidate that starts at ``at``, and its surroundings, as a fixed number of character codes.
 
-    Zeros fill what is missing; of long candidates, the first and last characters are
-    seen. Codes from 128 on mark the candidate, so that its edges are known.
+    Zeros fill what is missing. Codes from 128 on mark the candidate, so that its edges are known.
     """
-    def codes(part: str, size: int, right: bool = False) -> bytes:
-        raw = part.encode("ascii", "replace")
-        return raw.rjust(size, b"\0") if right else raw.ljust(size, b"\0")
+    at = start if at is None else at
+    stop, low = min(end, at + WINDOW), max(0, at - AROUND)
+    raw = text[low:stop + AROUND].encode("ascii", "replace")
+    before = max(0, start - low)
+    raw = raw[:before] + raw[before:end - low].translate(MARKED) + raw[end - low:]
+    return (raw[:at - low].rjust(AROUND, b"\0") + raw[at - low:stop - low].ljust(WINDOW, b"\0")
+            + raw[stop - low:].ljust(AROUND, b"\0"))
 
-    middle = text[start:end]
-    inner = codes(middle[:HEAD], HEAD) + codes(middle[max(HEAD, len(middle) - TAIL):], TAIL)
-    return (codes(text[max(0, start - AROUND):start], AROUND, right=True)
-            + bytes(b | 128 if b else 0 for b in inner) + codes(text[end:end + AROUND], AROUND))
+
+def windows_of(text: str, start: int, end: int) -> list[bytes]:
+    """What is seen of a candidate: overlapping windows that cover all of it."""
+    last = max(start, end - WINDOW)
+    return [seen_characters(text, start, end, at) for at in (*range(start, last, STEP), last)]
 
 
 class SecretNetwork:
@@ -106,9 +112,12 @@ class SecretNetwork:
                     square += 0.001 * (slope ** 2 - square)
                     layer -= rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
 
-    def calibrate(self, codes: np.ndarray, truth: np.ndarray, recall: float) -> None:
-        """Set the temperature by likelihood and the threshold by the share of secrets to find."""
-        logits = self._forward(codes)[-1]
+    def calibrate(self, codes: np.ndarray, firsts: np.ndarray, truth: np.ndarray, recall: float) -> None:
+        """Set the temperature by likelihood and the threshold by the share of secrets to find.
+
+        A candidate counts by its highest window; ``firsts`` are the places of the first ones.
+        """
+        logits = np.maximum.reduceat(self._forward(codes)[-1], firsts)
         sign = 2 * truth - 1
         self.temperature = float(min(np.geomspace(0.3, 10, 50),
                                      key=lambda t: np.logaddexp(0, -sign * logits / t).mean()))
@@ -121,11 +130,13 @@ def train_secret_network(examples: int = EXAMPLES, recall: float = RECALL) -> Se
     """Train on labelled findings, and calibrate on a fifth of them that training leaves out."""
     rng = random.Random(12)
     rows = [labelled_finding(rng) for _ in range(examples)]
-    codes = np.frombuffer(b"".join(seen_characters(t, s, e) for t, s, e, _ in rows), np.uint8).reshape(-1, SEEN)
+    windows = [windows_of(t, s, e) for t, s, e, _ in rows]
+    codes = np.frombuffer(b"".join(w for seen in windows for w in seen), np.uint8).reshape(-1, SEEN)
+    firsts = np.cumsum([0, *map(len, windows)])
     truth = np.array([secret for *_, secret in rows], float)
     network, held = SecretNetwork(), examples // 5
-    network.fit(codes[held:], truth[held:])
-    network.calibrate(codes[:held], truth[:held], recall)
+    network.fit(codes[firsts[held]:], np.repeat(truth, np.diff(firsts))[firsts[held]:])
+    network.calibrate(codes[:firsts[held]], firsts[:held], truth[:held], recall)
     return network
 
 
@@ -149,12 +160,13 @@ def find_secrets(texts: list[str], network: SecretNetwork) -> list[tuple[list, l
         at = 0
         for start, _, end in [*base, (len(text), 0, len(text))]:
             for m in CANDIDATE.finditer(text, at, max(at, start)):
-                asked.append((number, m.start(), m.end()))
-                seen.append(seen_characters(text, m.start(), m.end()))
+                windows = windows_of(text, m.start(), m.end())
+                asked += [(number, m.start(), m.end())] * len(windows)
+                seen += windows
             at = max(at, end)
-    for (number, start, end), score in zip(asked, network.score(seen)):
-        if score >= network.threshold:
-            results[number][1].append((start, 3, end))
+    found = {candidate for candidate, score in zip(asked, network.score(seen)) if score >= network.threshold}
+    for number, start, end in found:
+        results[number][1].append((start, 3, end))
     return [(base, sorted(spans)) for base, spans in results]
 
 
