@@ -27,6 +27,11 @@ def test_blocks():
     assert blocks_of("") == [] and blocks_of("<p>a<script>b") == blocks_of("<p>a<!-- b") == blocks_of("<p>a<div cl")
 
 
+def test_head_without_an_end():
+    html = "<head><title>no</title><body><article><header><h1>River rises</h1></header><p>It rose.</article>"
+    assert [b.text for b in blocks_of(html)] == ["River rises", "It rose."]
+
+
 def test_layouts_by_hand():
     prose = "The river rose again this morning, and the old bridge was closed to all traffic until noon."
     html = f"""<body><div class="cookie-notice">We use cookies.</div><header><a href=/>Home</a></header>

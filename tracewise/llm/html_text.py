@@ -95,7 +95,7 @@ def blocks_of(html: str) -> list[Block]:
                 del tags[last:], marks[last:]
             continue
         if name in HIDDEN:
-            end = re.compile(f"</{re.escape(name)}[^>]*>", re.I).search(html, at)
+            end = re.compile(rf"</{re.escape(name)}(?=[\s/>])[^>]*>", re.I).search(html, at)
             at = end.end() if end else len(html) if name in RAW else at
             continue
         for last in range(len(tags) - 1, -1, -1):
