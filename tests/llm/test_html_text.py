@@ -32,6 +32,11 @@ def test_head_without_an_end():
     assert [b.text for b in blocks_of(html)] == ["River rises", "It rose."]
 
 
+def test_all_names_of_an_element_count():
+    block, = blocks_of(f"<div class='{'flex wide ' * 40}' id=comments>First!</div>")
+    assert block.marks == (("in:div", "named:flex", "named:wide", "named:comments"),)
+
+
 def test_layouts_by_hand():
     prose = "The river rose again this morning, and the old bridge was closed to all traffic until noon."
     html = f"""<body><div class="cookie-notice">We use cookies.</div><header><a href=/>Home</a></header>

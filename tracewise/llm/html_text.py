@@ -107,7 +107,7 @@ def blocks_of(html: str) -> list[Block]:
         if name not in EMPTY:
             named = " ".join(filter(None, chain(*NAMES.findall(attributes)))) if attributes else ""
             tags.append(name)
-            marks.append((f"in:{name}", *(f"named:{w}" for w in WORD.findall(named[:200].lower()))))
+            marks.append((f"in:{name}", *(f"named:{w}" for w in dict.fromkeys(WORD.findall(named.lower())))))
     add(html[at:])
     end_block()
     return blocks
