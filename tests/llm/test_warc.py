@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import random
 
 import pytest
 from pyarrow import fs
@@ -65,6 +66,17 @@ def test_false_magic_is_not_a_record(tmp_path):
             assert [r for s in range(0, size, step) for r in records_in(file, s, min(size, s + step))] == whole
 
 
+@pytest.mark.parametrize("size", [100, 200_000])
+def test_damaged_records_are_errors(tmp_path, size):
+    # The payload is random and the damage is done on purpose.
+    record = record_of("urn:1", "u", random.Random(3).randbytes(size), None)
+    path = tmp_path / "a.warc.gz"
+    for damaged in (record[:-20], record[:-6] + bytes([record[-6] ^ 1]) + record[-5:]):
+        path.write_bytes(record + damaged)
+        with fs.LocalFileSystem().open_input_file(str(path)) as file, pytest.raises(ValueError, match="damaged record"):
+            list(records_in(file, 0, len(record + damaged)))
+
+
 def test_whole_table(spark, tables):
     pages = [tuple(r) for r in spark.read.parquet(f"{tables}/pages.parquet").select("page_id", "url", "html").collect()]
     assert sorted(str(tuple(r)) for r in archived_pages(spark, tables).collect()) == expected(pages)

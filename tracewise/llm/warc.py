@@ -27,6 +27,7 @@ MIN_REVISIT_BYTES = 0
 RANGE_BYTES = 32 << 20
 CHUNK = 1 << 15
 MAGIC = b"\x1f\x8b\x08"
+VERSION = b"WARC/1."  # what every record starts with
 DATE = "1970-01-01T00:00:00Z"  # of records whose crawl time is not known
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -107,19 +108,30 @@ def write_archives(pages: DataFrame, id_col: str = "page_id", url_col: str = "ur
 
 
 def member_at(file: pa.NativeFile, at: int) -> tuple[bytes, int] | None:
-    """The record in the gzip member at ``at`` and where the member ends; None if there is none."""
-    unpacker, parts, place = zlib.decompressobj(31), [], at
-    while not unpacker.eof:
-        packed = file.read_at(CHUNK, place)
-        try:
+    """The record in the gzip member at ``at`` and where the member ends; None if there is none.
+
+    A member that starts like a record but is damaged or cut off is an error.
+    """
+    unpacker, packed = zlib.decompressobj(31), file.read_at(CHUNK, at)
+    try:
+        parts = [unpacker.decompress(packed, len(VERSION))]
+    except zlib.error:
+        return None
+    if parts[0] != VERSION:
+        return None
+    place, packed = at + len(packed), unpacker.unconsumed_tail
+    try:
+        parts.append(unpacker.decompress(packed))
+        while not unpacker.eof:
+            packed = file.read_at(CHUNK, place)
+            if not packed:
+                raise EOFError("the archive ends within the record")
             parts.append(unpacker.decompress(packed))
-        except zlib.error:
-            return None
-        place += len(packed)
-        if not packed or len(parts) == 1 and not b"WARC/1.".startswith(parts[0][:7]):
-            return None
+            place += len(packed)
+    except (zlib.error, EOFError) as error:
+        raise ValueError(f"damaged record at byte {at}: {error}") from error
     record = b"".join(parts)
-    if not record.startswith(b"WARC/1.") or b"\r\n\r\n" not in record:
+    if b"\r\n\r\n" not in record:
         return None
     return record, place - len(unpacker.unused_data)
 
