@@ -9,6 +9,7 @@ import random
 import pytest
 from tokenizers import Tokenizer
 
+from tracewise.llm import bpe
 from tracewise.llm.bpe import TOKENIZER_FILE, decoded, encoded, encoded_documents, load_encoder
 
 TEXTS = ["", " ", "a", "Hello  world!\n\n it's we'll\t x", "été für año", "<|endoftext|>a<|endoftext|> b",
@@ -28,7 +29,7 @@ def test_same_tokens_as_the_library(library):
     texts = TEXTS + ["".join(rng.choices(letters, k=rng.randrange(60))) for _ in range(3000)]
     encoder = load_encoder()
     for text, tokens in zip(texts, encoder.encode(texts)):
-        assert tokens == library.encode(text, add_special_tokens=False).ids, repr(text[:80])
+        assert tokens.tolist() == library.encode(text, add_special_tokens=False).ids, repr(text[:80])
         assert encoder.decode(tokens) == text
     broken = library.encode("é漢", add_special_tokens=False).ids[1:]
     assert encoder.decode(broken[::-1]) == library.decode(broken[::-1], skip_special_tokens=False)
@@ -52,3 +53,16 @@ def test_columns(spark, documents):
     assert both.filter("coalesce(text, '') <> back").count() == 0
     assert both.count() == len(TEXTS) + 2
     assert documents([]).select(encoded(spark, "text")).count() == 0
+
+
+def test_memory_of_words_is_bounded_by_bytes(library, monkeypatch):
+    """Long unbroken runs, as in base64, push out what was remembered; the tokens stay right."""
+    rng = random.Random(6)
+    monkeypatch.setattr(bpe, "WORDS_BYTES", 50_000)
+    monkeypatch.setattr(bpe, "TRIE_TEXT", 3_000)
+    texts = ["".join(rng.choices("abcdefgh", k=2_000)) + " again and again " for _ in range(60)]
+    encoder = load_encoder()
+    for text, tokens in zip(texts, encoder.encode(texts)):
+        assert tokens.tolist() == library.encode(text, add_special_tokens=False).ids
+        held = sum(map(len, [*encoder.words, *encoder.older]))
+        assert held * bpe.CHARACTER_BYTES < 2 * 50_000 + 3 * 3_000 * bpe.CHARACTER_BYTES

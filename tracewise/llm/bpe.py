@@ -14,9 +14,11 @@ import hashlib
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,9 +27,10 @@ from pyspark.sql import functions as F
 from tracewise.llm.common import bound_batches, read
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-# Encoded words that a Python worker remembers between batches, about 100 MB, and pairs of tokens.
-MAX_WORDS = MAX_PAIRS = 500_000
-TRIE_TEXT = 2_000_000  # characters of text whose new words go into one trie
+# What a Python worker remembers between batches: encoded words, twice as many bytes at most, and pairs of tokens.
+WORDS_BYTES, MAX_PAIRS = 24 << 20, 200_000
+WORD_BYTES, CHARACTER_BYTES = 220, 9  # taken by a word itself, and by each of its characters with its token
+TRIE_TEXT = 1_000_000  # characters of text whose new words go into one trie
 
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Characters whose class depends on the Unicode version; the oldest is U+0558.
@@ -69,6 +72,8 @@ class TrieEncoder:
     def _start(self) -> None:
         self.together: dict[tuple[int, int], bool] = {}
         self.words: dict[str, tuple[int, ...]] = {}
+        self.older: dict[str, tuple[int, ...]] = {}
+        self.words_bytes = 0
         self.splitter = None
 
     def __reduce__(self):
@@ -135,8 +140,8 @@ class TrieEncoder:
             self.splitter = ByteLevel(add_prefix_space=False)
         return [text[s:e] for _, (s, e) in self.splitter.pre_tokenize_str(text)]
 
-    def encode(self, texts: list[str]) -> Iterator[list[int]]:
-        """The tokens of each text. The new words of many texts share one trie."""
+    def encode(self, texts: list[str]) -> Iterator[array]:
+        """The tokens of each text as 32-bit numbers. The new words of many texts share one trie."""
         waiting, size = [], 0
         for text in texts:
             waiting.append(self.split(text))
@@ -146,22 +151,33 @@ class TrieEncoder:
                 waiting, size = [], 0
         yield from self._tokens(waiting)
 
-    def _tokens(self, texts: list[list[str]]) -> Iterator[list[int]]:
-        if len(self.words) > MAX_WORDS:
-            self.words = {}
+    def _tokens(self, texts: list[list[str]]) -> Iterator[array]:
+        if self.words_bytes > WORDS_BYTES:
+            self.older, self.words, self.words_bytes = self.words, {}, 0
         if len(self.together) > MAX_PAIRS:
             self.together.clear()
         if not self.words:
             self.words = {name: (i,) for name, i in self.special.items()}
-        self.words |= self.encode_words(set().union(*texts).difference(self.words))
+        unknown = set().union(*texts).difference(self.words)
+        new = {word: self.older[word] for word in unknown.intersection(self.older)}
+        new |= self.encode_words(unknown.difference(new))
+        self.words |= new
+        self.words_bytes += WORD_BYTES * len(new) + CHARACTER_BYTES * sum(map(len, new))
         for pieces in texts:
-            yield list(chain.from_iterable(map(self.words.__getitem__, pieces)))
+            yield array("i", chain.from_iterable(map(self.words.__getitem__, pieces)))
 
     def decode(self, tokens: Iterable[int]) -> str:
         """The text of tokens; bytes that are not UTF-8 become replacement characters."""
         return b"".join(map(self.tokens.__getitem__, tokens)).decode("utf-8", "replace")
 
 
+def token_lists(rows: list[array]) -> pa.ListArray:
+    """Arrow lists of the tokens of several texts."""
+    ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+    values = np.concatenate([np.zeros(0, np.int32), *(np.frombuffer(row, np.int32) for row in rows if row)])
+    return pa.ListArray.from_arrays(ends, values)
+
+
 def load_encoder(path: str | None = None) -> TrieEncoder:
     """Read a tokenizer file, by default the byte-level one in the folder TOKENIZER_DIR names."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as f:
@@ -175,7 +191,7 @@ def encoded(spark: SparkSession, text: Column | str, tokenizer: str | None = Non
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        return pa.array(shared.value.encode([t or "" for t in texts.to_pylist()]), pa.list_(pa.int32()))
+        return token_lists(list(shared.value.encode([t or "" for t in texts.to_pylist()])))
 
     return encode(text)
 
@@ -202,7 +218,7 @@ def encoded_and_checked(spark: SparkSession, text: Column | str, tokenizer: str
         given = [t or "" for t in texts.to_pylist()]
         tokens = list(shared.value.encode(given))
         return pa.StructArray.from_arrays(
-            [pa.array(tokens, pa.list_(pa.int32())),
+            [token_lists(tokens),
              pa.array([shared.value.decode(t) == text for t, text in zip(tokens, given)])],
             ["tokens", "intact"])
 
