@@ -86,24 +86,39 @@ def test_error_bursts_and_rollup_survive_restart(spark, tmp_path):
                                                      .toPandas())
 
 
-def test_stream_quota_matches_batch(spark, tmp_path):
-    landing = str(tmp_path / "landing")
+def quota_rounds(spark, tmp_path, rows, lateness):
+    """Land request rows in four files and the end marker, with a restart after each; returns the decisions."""
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
     os.makedirs(landing)
+    end = (None, jobs.END_OF_INPUT, None, None, None)
+    quarter = -(-len(rows) // 4)
+    for n in range(5):
+        land(spark, rows[n * quarter:(n + 1) * quarter] if n < 4 else [end], REPORT_REQUESTS, landing, n)
+        jobs.start_to_folder(
+            jobs.stream_quota_admission(jobs.read_stream(spark, landing, REPORT_REQUESTS), lateness=lateness),
+            out, str(tmp_path / "ck")).awaitTermination()
+    return spark.read.parquet(out)
+
+
+def test_stream_quota_matches_batch(spark, tmp_path):
     # Addresses made up for the test.
     rows = [(i, T0 + timedelta(seconds=400 * i), None, "192.0.2.1" if i % 4 else "192.0.2.2",
              i % 5 == 0) for i in range(40)]
-    out = str(tmp_path / "out")
-    for n in range(4):
-        land(spark, rows[n * 10:(n + 1) * 10], REPORT_REQUESTS, landing, n)
-        q = jobs.start_to_folder(
-            jobs.stream_quota_admission(jobs.read_stream(spark, landing, REPORT_REQUESTS)),
-            out, str(tmp_path / "ck"))
-        q.awaitTermination()
-    got = spark.read.parquet(out).toPandas()
+    got = quota_rounds(spark, tmp_path, rows, "1 hour").toPandas()
     want = quota.quota_admission(spark.createDataFrame(rows, REPORT_REQUESTS)).toPandas()
     assert rows_of(got[list(want.columns)]) == rows_of(want)
 
 
+def test_stream_quota_decides_every_request_of_a_shuffled_log(spark, odd_tables, tmp_path):
+    from tracewise.sources.tables import read_table
+
+    log = read_table(spark, odd_tables, "report_requests")
+    got = quota_rounds(spark, tmp_path, [tuple(r) for r in log.collect()], "3650 days").toPandas()
+    want = quota.quota_admission(log).toPandas()
+    assert len(got) == log.count() > 0
+    assert rows_of(got[list(want.columns)]) == rows_of(want)
+
+
 def test_refresh_touches_only_batch_days(spark, tmp_path):
     parts = batches()
     base = spark.createDataFrame(parts[0] + parts[2], TRACES)

@@ -16,7 +16,8 @@ counting.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections import deque
+from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
 
 import pandas as pd
@@ -24,8 +25,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from tracewise.functions.formatting import grade_severity
 from tracewise.operators import anomalies as A
@@ -36,7 +36,9 @@ from tracewise.sources.tables import read_if_written, with_ts_date
 from tracewise.sources.schemas import TRACES
 
 LATENESS = "31 hours"
-END_OF_INPUT = datetime(9999, 1, 1, tzinfo=timezone.utc)
+END_OF_INPUT = datetime(2200, 1, 1, tzinfo=timezone.utc)  # pandas, which some operators use, ends in 2262
+END_US = int(END_OF_INPUT.timestamp()) * 1_000_000
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType,
@@ -361,52 +363,77 @@ def start_feed_ingest(spark: SparkSession, feed_stream: DataFrame,
 # Quota
 # ---------------------------------------------------------------------------
 
-QUOTA_STATE = "kept array<bigint>, last_us bigint"
-
-
-def _quota_step(limit: int, window_s: int):
-    window_us = window_s * 1_000_000
-
-    def step(key, batches, state: GroupState):
-        from collections import deque
-
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        rows = rows.sort_values(["t_us", "request_id"], kind="stable")
-        kept = deque(state.get[0]) if state.exists else deque()
-        admitted, retry, kept = Q.decide(rows["t_us"].tolist(),
-                                         rows["provider_rejected"].fillna(False).tolist(),
-                                         limit, window_us, kept)
-        last = int(rows["t_us"].max())
-        if state.exists:
-            last = max(last, int(state.get[1]))
-        state.update((list(kept), last))
-        # Idle state is dropped once event time passes the last request by a
-        # window (never earlier than the current watermark allows).
-        expire_ms = last // 1000 + window_s * 1000
-        state.setTimeoutTimestamp(max(expire_ms, state.getCurrentWatermarkMs() + 1))
-        yield pd.DataFrame({"request_id": rows["request_id"], "client_key": key[0],
-                            "admitted": admitted,
-                            "retry_after_s": pd.array(retry, dtype="Int32")})
-    return step
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+class QuotaKeeper(StatefulProcessor):
+    """Decides the requests of one client once no earlier one can still arrive.
+
+    Requests wait, outside of any order, until the watermark has passed them. Those it
+    has passed are decided in order of time, then id. Between decisions only the times of
+    at most ``limit`` admitted requests are kept, and nothing of clients idle for a window.
+    """
+
+    def __init__(self, limit: int, window_s: int) -> None:
+        self.limit, self.window_us = limit, window_s * 1_000_000
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.waiting = handle.getListState("waiting", "t_us bigint, request_id bigint, rejected boolean")
+        self.kept = handle.getValueState("kept", "times array<bigint>")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        arrived = [row for batch in rows for row in zip(
+            batch["t_us"].tolist(), batch["request_id"].tolist(), batch["provider_rejected"].tolist())]
+        arrived = [row for row in arrived if row[0] < END_US]
+        if arrived:
+            self.waiting.appendList(arrived)
+            self._wake_after(min(arrived)[0])
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        settled_us = timerValues.getCurrentWatermarkInMs() * 1000
+        rows = sorted(self.waiting.get()) if self.waiting.exists() else []
+        ready = [row for row in rows if row[0] < settled_us]
+        later = rows[len(ready):]
+        kept = deque(self.kept.get()[0]) if self.kept.exists() else deque()
+        if ready:
+            times, ids, rejected = zip(*ready)
+            admitted, retry, kept = Q.decide(times, rejected, self.limit, self.window_us, kept)
+            yield pd.DataFrame({"request_id": ids, "client_key": key[0], "admitted": admitted,
+                                "retry_after_s": pd.array(retry, dtype="Int32")})
+        if later:
+            self.waiting.put(later)
+            self._wake_after(later[0][0])
+        else:
+            self.waiting.clear()
+        if kept and kept[-1] + self.window_us >= settled_us:
+            self.kept.update((list(kept),))
+            self._wake_after(kept[-1] + self.window_us)
+        else:
+            self.kept.clear()
+
+    def _wake_after(self, t_us: int) -> None:
+        self.handle.registerTimer(t_us // 1000 + 1)
+
+    def close(self) -> None:
+        pass
 
 
 def stream_quota_admission(requests: DataFrame, limit: int = Q.DEFAULT_LIMIT,
-                           window_s: int = Q.DEFAULT_WINDOW_S) -> DataFrame:
-    """Quota decisions on a request stream, with at most ``limit`` times of state per client.
-
-    Assumes each client's requests arrive in time order across micro-batches
-    (the log is written in time order); idle state expires an hour of event
-    time after a client's last request. Requests arriving more than the
-    one-hour watermark behind the newest request seen are behind the state
-    already expired and are not decided.
+                           window_s: int = Q.DEFAULT_WINDOW_S, lateness: str = "1 hour") -> DataFrame:
+    """Quota decisions on a request stream, the same as those of the batch job on the whole log.
+
+    Requests may arrive in any order, up to ``lateness`` behind the newest one; each is
+    decided when the newest is that far ahead. A bounded replay in unknown order takes a
+    lateness longer than its history. The end-of-input marker settles what still waits.
     """
-    keyed = (requests.withWatermark("ts", "1 hour")
-             .select("request_id", Q.client_key().alias("client_key"), "provider_rejected", "ts",
+    spark = requests.sparkSession
+    if spark.conf.get(STATE_STORE_CONF) != ROCKSDB:  # timers need this store
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB)
+    keyed = (requests.withWatermark("ts", lateness)
+             .select("request_id", Q.client_key().alias("client_key"),
+                     F.coalesce("provider_rejected", F.lit(False)).alias("provider_rejected"), "ts",
                      F.unix_micros("ts").alias("t_us")))
-    return keyed.groupBy("client_key").applyInPandasWithState(
-        _quota_step(limit, window_s), Q.DECISION_SCHEMA, QUOTA_STATE, "append",
-        GroupStateTimeout.EventTimeTimeout)
-
+    return keyed.groupBy("client_key").transformWithStateInPandas(
+        QuotaKeeper(limit, window_s), Q.DECISION_SCHEMA, "Append", "EventTime")
