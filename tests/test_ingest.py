@@ -12,6 +12,7 @@ import pytest
 from tracewise.operators import ingest
 from tracewise.plans import ingestion
 from tracewise.sources.tables import read_table
+from tracewise.sources.versions import read_version
 
 TEXT = ("department", "use_case", "user_email", "model", "prompt", "response")
 INTS = ("prompt_tokens", "completion_tokens", "latency_ms")
@@ -178,13 +179,13 @@ def test_bulk_load_is_one_row_per_id_and_repeatable(spark, data_root, tmp_path):
     traces = read_table(spark, f"{data_root}/odd", "traces")
     path = str(tmp_path / "loaded")
     ingestion.load_traces(traces, path)
-    first = spark.read.parquet(path)
+    first = read_version(spark, path, ingestion.LOADED_SCHEMA)
     ids = first.select("id").distinct().count()
     assert first.count() == ids == traces.select("id").distinct().count()
     assert first.where(F.to_date("ts") != F.col("ts_date")).count() == 0
     before = sorted(tuple(r) for r in first.select("id", "ts", "cost_usd", "ts_date").collect())
     ingestion.load_traces(traces, path)
-    again = sorted(tuple(r) for r in spark.read.parquet(path)
+    again = sorted(tuple(r) for r in read_version(spark, path, ingestion.LOADED_SCHEMA)
                    .select("id", "ts", "cost_usd", "ts_date").collect())
     assert again == before
 
@@ -197,7 +198,7 @@ def test_a_second_export_keeps_the_first_and_busy_days_are_split(spark, tables,
         ingestion.load_traces(traces, path, rows_per_file=20)
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    loaded = spark.read.parquet(path)
+    loaded = read_version(spark, path, ingestion.LOADED_SCHEMA)
     assert loaded.count() == loaded.select("id").distinct().count() == traces.select("id").distinct().count()
     files = loaded.selectExpr("ts_date", "input_file_name() AS file").distinct().groupBy("ts_date").count()
     assert files.agg({"count": "max"}).first()[0] > 2

@@ -11,6 +11,7 @@ from tracewise.operators import anomalies as A
 from tracewise.operators import reports as R
 from tracewise.operators import rollups
 from tracewise.sources.tables import read_table, with_ts_date
+from tracewise.sources.versions import read_version
 
 
 def executed(df) -> str:
@@ -103,7 +104,7 @@ def test_loaded_table_declared_unique_skips_the_shuffle(spark, tables, tmp_path)
 
     path = str(tmp_path / "loaded")
     ingestion.load_traces(read_table(spark, tables, "traces"), path)
-    loaded = spark.read.parquet(path)
+    loaded = read_version(spark, path, ingestion.LOADED_SCHEMA)
     before = rows_of(A.detect(read_table(spark, tables, "traces")).toPandas())
     spark.conf.set(rollups.UNIQUE_IDS_CONF, "true")
     try:

@@ -9,8 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracewise.functions.timewindow import instant_lit, to_instant
 from tracewise.operators import dimensions, maintenance
+from tracewise.plans.ingestion import LOADED_SCHEMA
 from tracewise.session import work_dir
+from tracewise.sources import versions
 from tracewise.sources.schemas import DEPARTMENTS, USE_CASES
 from tracewise.sources.tables import read_table, with_ts_date, write_by_day, write_parquet
 
@@ -79,3 +82,31 @@ def retention_purge(spark: SparkSession, tables_dir: str, cutoff=RETENTION_CUTOF
     write_parquet(kept_findings, f"{out}/anomalies")
     return spark.read.parquet(f"{out}/summary").select(
         "table_name", F.col("kept").cast("bigint"), F.col("deleted").cast("bigint"))
+
+
+def purge_loaded_traces(spark: SparkSession, traces_path: str, anomalies: DataFrame, cutoff=RETENTION_CUTOFF,
+                        out_dir: str | None = None) -> DataFrame:
+    """Purge the table that the bulk load fills, by day; returns counts as :func:`retention_purge` does.
+
+    Days before the cutoff leave the table's listing, and only the day of the cutoff is written
+    again, unless the cutoff is its midnight. Of purged calls only ids and times are read. The
+    remaining findings are written first, to ``out_dir``, so that a job that fails can run again.
+    """
+    out = out_dir or work_dir(spark, "purge")
+    day = to_instant(cutoff).date()
+    midnight = to_instant(day) == to_instant(cutoff)
+    version, folders = versions.day_folders(spark, traces_path)
+    old = [f for f in folders if f.day and f.day < day]
+    cut = [f for f in folders if f.day == day and not midnight]
+    later = [f for f in folders if f not in old and f not in cut]
+    touched = versions.read_folders(spark, traces_path, old + cut, LOADED_SCHEMA)
+    _, kept_findings, summary = maintenance.retention_split(touched, anomalies, cutoff)
+    write_parquet(kept_findings, f"{out}/anomalies")
+    untouched = versions.read_folders(spark, traces_path, later, LOADED_SCHEMA).count()
+    kept = F.col("kept") + F.when(F.col("table_name") == "traces", untouched).otherwise(0)
+    write_parquet(summary.withColumn("kept", kept).coalesce(1), f"{out}/summary")
+    if old or cut:
+        rest = versions.read_folders(spark, traces_path, cut, LOADED_SCHEMA).where(F.col("ts") >= instant_lit(cutoff))
+        versions.publish(spark, traces_path, version, later + (versions.add_files(rest, traces_path) if cut else []))
+    return spark.read.parquet(f"{out}/summary").select(
+        "table_name", F.col("kept").cast("bigint"), F.col("deleted").cast("bigint"))

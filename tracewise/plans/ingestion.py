@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from tracewise.operators import ingest
 from tracewise.session import work_dir
+from tracewise.sources import versions
 from tracewise.sources.schemas import TRACES
 from tracewise.sources.tables import one_per_id, read_if_written, read_table, with_ts_date, write_by_day
 
@@ -128,8 +129,9 @@ def load_traces(traces: DataFrame, path: str, rows_per_file: int = 1_000_000) ->
     loaded table can set ``spark.tracewise.traces.uniqueIds=true`` and skip
     their de-duplication shuffle. Rows breaking a declared rule are kept as
     they are. Calls that the table holds already are not added again, so
-    exports may overlap, and loading one twice changes nothing. Files appear
-    when the job commits; a failed job adds none.
+    exports may overlap, and loading one twice changes nothing. All calls appear
+    at once, as a new version of the table (see :mod:`tracewise.sources.versions`,
+    which also reads it); a job that fails at any point leaves the table as it was.
 
     A count per day, which reads only the times, sets how many files a day is
     spread over. Prompts and responses are then shuffled once, and copies meet there.
@@ -140,11 +142,15 @@ def load_traces(traces: DataFrame, path: str, rows_per_file: int = 1_000_000) ->
     spread = calls.join(days, calls["ts_date"].eqNullSafe(days["day"])).withColumn(
         "file", F.pmod(F.xxhash64("id"), F.col("files")))
     new = one_per_id(spread.repartition("ts_date", "file").select(*calls.columns, "file")).drop("file")
-    stored = read_if_written(traces.sparkSession, path, LOADED_SCHEMA)
-    if stored is not None:
+    spark = traces.sparkSession
+    version, folders = versions.day_folders(spark, path)
+    if folders:
+        stored = versions.read_folders(spark, path, folders, LOADED_SCHEMA)
         held = stored.join(days, stored["ts_date"].eqNullSafe(days["day"]), "left_semi").select("id")
         new = new.join(held, "id", "left_anti").select(*calls.columns)
-    new.write.mode("append").partitionBy("ts_date").parquet(path)
+    added = versions.add_files(new, path)
+    if added or not version:
+        versions.publish(spark, path, version, folders + added)
 
 
 def bulk_load_traces(spark: SparkSession, tables_dir: str, out_path: str | None = None
@@ -152,4 +158,4 @@ def bulk_load_traces(spark: SparkSession, tables_dir: str, out_path: str | None
     """Bulk-load the ``traces`` table under ``tables_dir``; returns the loaded table."""
     path = out_path or work_dir(spark, "traces_load")
     load_traces(read_table(spark, tables_dir, "traces"), path)
-    return spark.read.schema(LOADED_SCHEMA).parquet(path)
+    return versions.read_version(spark, path, LOADED_SCHEMA)
