@@ -11,7 +11,7 @@ import pandas as pd
 
 TABLES = ["departments", "use_cases", "department_updates", "use_case_updates", "traces",
           "trace_feed", "anomalies", "eval_requests", "eval_runs", "model_replies",
-          "report_requests", "pages"]
+          "report_requests", "signal_replies", "pages"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -23,7 +23,15 @@ def with_json_object(df: DataFrame, name: str, text: Column) -> DataFrame:
             .drop(array))
 
 
-def repeats_a_key(text: Column) -> Column:
-    """Whether the JSON object in ``text`` names one of its own members twice."""
-    keys = F.json_object_keys(text)
-    return F.size(keys) > F.size(F.array_distinct(keys))
+def _members(text: Column) -> Column:
+    """The number of members of all objects in a JSON text: colons outside of strings."""
+    without_escapes = F.regexp_replace(text, r"(?s)\\.", "")
+    return F.regexp_count(F.regexp_replace(without_escapes, '"[^"]*"', ""), F.lit(":"))
+
+
+def repeats_a_key(text: Column, parsed: Column) -> Column:
+    """Whether an object in a JSON text, at any depth, has two members of the same name.
+
+    Parsing keeps only the last of them, so ``parsed``, the text as a VARIANT, then has fewer members.
+    """
+    return _members(text) > _members(F.to_json(parsed))

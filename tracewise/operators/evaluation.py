@@ -148,7 +148,7 @@ def with_scores(df: DataFrame, text: str) -> DataFrame:
     """
     body, obj = F.col("verdict_text"), F.col("verdict")
     read = with_json_object(df.withColumn("verdict_text", F.regexp_extract(text, r"(?s)\{.*\}", 0)), "verdict", body)
-    one_object = obj.isNotNull() & ~F.coalesce(repeats_a_key(body), F.lit(False))
+    one_object = obj.isNotNull() & ~F.coalesce(repeats_a_key(body, obj), F.lit(False))
     score = F.variant_get(obj, "$.score", "variant")
     kind = F.schema_of_variant(score)
     numeric = kind.startswith("DECIMAL") | kind.isin("BIGINT", "DOUBLE")

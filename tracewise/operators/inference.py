@@ -34,7 +34,7 @@ COMPLETION_SCHEMA = ("run_id bigint, prompt_idx int, model string, ok boolean, "
                      "cost_usd decimal(10,6), latency_ms int, error string")
 
 # What the judge model is told; its reply is read as JSON with these two members.
-JUDGE_SYSTEM = """Below are a question and somebody's reply to it. Is the reply correct, does it help, is it clear?
+JUDGE_SYSTEM = """You get a JSON object with a question and somebody's reply to it. Is the reply correct, does it help, is it clear?
 Weigh all three into one mark between 0 (useless) and 10 (perfect).
 Output nothing but JSON with two members: "score", the mark, and "reason", a sentence that explains it."""
 
@@ -95,8 +95,8 @@ def judge_completions(tasks: DataFrame, completions: DataFrame,
                       ["run_id", "prompt_idx", "model"])
                 .select("run_id", "prompt_idx", "model",
                         F.lit(judge_model).alias("judge_model"),
-                        F.concat(F.lit("PROMPT:\n"), "prompt", F.lit("\n\nANSWER:\n"),
-                                 "response").alias("prompt")))
+                        F.to_json(F.struct(F.col("prompt").alias("question"), F.col("response").alias("reply")))
+                        .alias("prompt")))
     if partitions:
         answered = answered.repartition(partitions, "run_id", "prompt_idx", "model")
     verdicts = answered.mapInPandas(_call_rows(client_factory, JUDGE_SYSTEM, "judge_model"),

@@ -77,6 +77,10 @@ REPORT_REQUESTS = _schema(
     ("forwarded_for", T.StringType()), ("peer", T.StringType()),
     ("provider_rejected", T.BooleanType()))
 
+SIGNAL_REPLIES = _schema(
+    ("reply_id", T.LongType()), ("trace_id", T.LongType()),
+    ("scored_at", T.TimestampType()), ("payload", T.StringType()))
+
 TABLES: dict[str, T.StructType] = {
     "departments": DEPARTMENTS,
     "use_cases": USE_CASES,
@@ -89,6 +93,7 @@ TABLES: dict[str, T.StructType] = {
     "eval_runs": EVAL_RUNS,
     "model_replies": MODEL_REPLIES,
     "report_requests": REPORT_REQUESTS,
+    "signal_replies": SIGNAL_REPLIES,
 }
 
 # Closed value sets declared by the schema.
