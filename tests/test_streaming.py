@@ -220,3 +220,18 @@ def test_windowed_streams_with_open_windows_are_exact_in_any_order(spark, odd_ta
         HAVING count(*) >= 20
            AND count(*) FILTER (WHERE status IN ('error', 'timeout')) > 0.2 * count(*)""").df()
     assert rows_of(got) == rows_of(want) and len(got) > 0
+
+
+def test_seen_ids_stay_in_few_files(spark, tmp_path):
+    """Many micro-batches, some run twice, leave few files; every id is known from then on."""
+    from tracewise.streaming.seen import record_seen, seen_before
+
+    path, days = str(tmp_path / "seen"), 2
+    for n in range(37):
+        rows = spark.range(10 * n, 10 * n + 10).selectExpr("id", f"date_add(DATE'2026-05-01', CAST(id % {days} AS int)) AS ts_date")
+        for _ in range(1 + (n % 9 == 7)):
+            known = sorted(r.id for r in seen_before(spark, path, n).collect())
+            assert known == list(range(10 * n))
+            record_seen(rows, path, n)
+    files = [f for _, _, names in os.walk(path) for f in names if f.endswith(".parquet")]
+    assert len(files) <= 6 * days

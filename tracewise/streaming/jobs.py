@@ -32,8 +32,9 @@ from tracewise.operators import anomalies as A
 from tracewise.operators import quota as Q
 from tracewise.operators import rollups
 from tracewise.session import ensure_sql_rules
-from tracewise.sources.tables import read_if_written, with_ts_date
+from tracewise.sources.tables import with_ts_date
 from tracewise.sources.schemas import TRACES
+from tracewise.streaming.seen import record_seen, seen_before
 
 LATENESS = "31 hours"
 END_OF_INPUT = datetime(2200, 1, 1, tzinfo=timezone.utc)  # pandas, which some operators use, ends in 2262
@@ -82,25 +83,17 @@ def first_sightings(batch: DataFrame, batch_id: int, seen_path: str,
     Copies are exact, so ``distinct`` removes repeats within the batch. Ids
     recorded earlier are read from ``seen_path`` only for the UTC days the
     batch touches (a copy lands on the same day as its original), and only
-    from earlier batches, so a replayed batch sees the same input again.
-    Nothing is dropped for lateness.
+    from earlier batches, so a replayed batch sees the same input again
+    (see :mod:`tracewise.streaming.seen`). Nothing is dropped for lateness.
     """
     rows = with_ts_date(batch.where(F.col("id").isNotNull()).select(*columns).distinct())
     days = [r[0] for r in rows.select("ts_date").distinct().collect()]
-    seen = read_if_written(batch.sparkSession, seen_path)
-    if seen is not None and days:
-        earlier = seen.where(F.col("ts_date").isin(days) & (F.col("batch_id") < batch_id))
+    if days:
+        earlier = seen_before(batch.sparkSession, seen_path, batch_id).where(F.col("ts_date").isin(days))
         rows = rows.join(earlier.select("id"), "id", "left_anti")
     return rows
 
 
-def record_sightings(rows: DataFrame, batch_id: int, seen_path: str) -> None:
-    """Record the ids of ``rows`` as seen by ``batch_id`` (rewritten if the batch replays)."""
-    (rows.select("id", "ts_date", F.lit(batch_id).alias("batch_id"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("ts_date", "batch_id").parquet(seen_path))
-
-
 def start_daily_rollup(stream: DataFrame, deltas_path: str, checkpoint: str,
                        trigger: dict | None = None, seen_path: str | None = None
                        ) -> StreamingQuery:
@@ -121,7 +114,7 @@ def start_daily_rollup(stream: DataFrame, deltas_path: str, checkpoint: str,
             partials = rollups.rollup_partials(fresh).withColumn("batch_id", F.lit(batch_id))
             (partials.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("batch_id").parquet(deltas_path))
-            record_sightings(fresh, batch_id, seen)
+            record_seen(fresh, seen, batch_id)
         finally:
             fresh.unpersist()
 
@@ -169,12 +162,16 @@ def stream_hallucination_clusters(stream: DataFrame, length: str = "24 hours",
                                   threshold: float = 0.7, lateness: str = LATENESS) -> DataFrame:
     """(window, model, use case) with at least ``min_n`` scored calls averaging above ``threshold``.
 
+    Calls are first summed by ``slide``, of which ``length`` is a multiple, then these sums by
+    window: the overlapping windows hold copies of sums, not of calls.
     Windows become final as in :func:`stream_error_bursts`.
     """
     sums = (_calls(stream, "model", "use_case_id", "hallucination_score", lateness=lateness)
             .where(F.col("hallucination_score").isNotNull())
-            .groupBy(F.window("ts", length, slide).alias("w"), "model", "use_case_id")
-            .agg(F.count(F.lit(1)).alias("n"), F.sum("hallucination_score").alias("score_sum")))
+            .groupBy(F.window("ts", slide).alias("pane"), "model", "use_case_id")
+            .agg(F.count(F.lit(1)).alias("n"), F.sum("hallucination_score").alias("score_sum"))
+            .groupBy(F.window(F.window_time("pane"), length, slide).alias("w"), "model", "use_case_id")
+            .agg(F.sum("n").alias("n"), F.sum("score_sum").alias("score_sum")))
     return A.cluster_filter(
         sums.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "model", "use_case_id", "n", "score_sum"), min_n, threshold)
@@ -209,7 +206,7 @@ def start_latency_spikes(stream: DataFrame, baseline: DataFrame, out_path: str,
              .withColumn("batch_id", F.lit(batch_id))
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("batch_id").parquet(out_path))
-            record_sightings(fresh, batch_id, seen)
+            record_seen(fresh, seen, batch_id)
         finally:
             fresh.unpersist()
 
@@ -302,7 +299,7 @@ def start_detection(stream_factory: Callable[[], DataFrame], baseline: DataFrame
             .persist(StorageLevel.MEMORY_AND_DISK)
         try:
             append_spikes(spike_stream_findings(spikes_of(fresh, baseline)), batch_id)
-            record_sightings(fresh, batch_id, seen)
+            record_seen(fresh, seen, batch_id)
         finally:
             fresh.unpersist()
 
