@@ -58,6 +58,18 @@ def test_held_out_accuracy(spark, corpus, module, label, folds, fold):
     assert len(unseen) > 100 and np.mean(unseen) > 0.97
 
 
+@pytest.mark.parametrize("module, label", [(quality, "quality"), (toxicity, "toxic")])
+def test_held_out_rows_of_the_labels_table(spark, data_root, module, label):
+    folder = f"{data_root}/sf0.1"
+    labels = spark.read.parquet(f"{folder}/labels.parquet").filter(f"{label} IS NOT NULL")
+    counts = {(r[label], r.predicted): r["count"] for r in module.scored_documents(spark, folder).filter(
+        "held_out").join(labels, "doc_id").groupBy(label, "predicted").count().collect()}
+    right, wrong, missed = counts[1, 1], counts.get((0, 1), 0), counts.get((1, 0), 0)
+    print(label, counts)
+    assert right + missed > 50
+    assert right / (right + missed) > 0.8 and right / (right + wrong) > 0.8
+
+
 def test_telling_words_that_ordinary_texts_also_have(spark):
     # Invented words again: endings vary, and every third ordinary text has one of them.
     rng, rows = random.Random(8), []

@@ -1,8 +1,8 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are made from labelled text: one of ordinary text, one
-that also holds passages far more frequent in toxic text. A window of a document that
-compresses better with the second one contains such a passage. The bytes saved over
+Two zstandard dictionaries are trained on labelled text: one on ordinary text, one on
+the passages of toxic texts that are far more frequent there. A window of a document that
+compresses better with the second one as well contains such a passage. The bytes saved over
 all windows decide, in total and relative to the length of the text, against
 thresholds calibrated on labelled text.
 """
@@ -30,7 +30,7 @@ MIN_LIFT = 8  # how many times as frequent as in ordinary text a string must be
 MIN_DEVIATIONS = 2  # by how many standard deviations more toxic texts must have it than chance explains
 PART = 3  # bytes; what the ordinary dictionary must not share with toxic passages
 LEAD_IN = 32
-DICTIONARY_BYTES, MAX_PASSAGES = 4096, 4000
+DICTIONARY_BYTES = 4096
 THRESHOLD = 0.7
 
 
@@ -152,7 +152,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame,
             (F.col("toxic") >= MIN_TEXTS)
             & (F.col("toxic_times") >= MIN_LIFT * ordinary_times * (totals[1].bytes / max(totals[0].bytes, 1)))
             & (F.col("toxic") - by_chance >= MIN_DEVIATIONS * F.sqrt(by_chance * (1 - toxic_share)))
-        ).orderBy(F.desc("toxic"), "gram").limit(10 * MAX_PASSAGES).collect()}
+        ).select("gram").collect()}
     known_grams = spark.sparkContext.broadcast(known)
 
     @F.arrow_udf("array<binary>")
@@ -160,18 +160,18 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame,
         return pa.array([list(passages_of(words_of(t), known_grams.value)) for t in rows.to_pylist()],
                         pa.list_(pa.binary()))
 
-    found = texts.filter("label = 1").select(F.explode(passages("text")).alias("passage")).groupBy(
-        "passage").count().orderBy(F.desc("count"), "passage").limit(MAX_PASSAGES).collect()
+    telling = sorted(sorted(map(bytes, row.found)) for row in texts.filter("label = 1").select(
+        passages("text").alias("found")).collect())
+    found = sorted(set().union(*telling))
     # A zero byte, which no text contains after splitting it into words, keeps passages apart.
-    found = [bytes(r.passage) for r in found]
-    toxic = b"".join(passage + b"\0" for passage in reversed(found))
+    toxic = trained_dictionary([b"\0".join(passages) for passages in telling if passages])
 
     size = F.octet_length("text")
     at = F.pmod(F.xxhash64("text"), F.greatest(size - 120, F.lit(1))).cast("int") + 1
     cuts = texts.filter("label = 0").select(F.substring("text", at, F.lit(120)).alias("cut")).orderBy(
-        F.xxhash64("cut"), "cut").limit(5000).collect()
+        F.xxhash64("cut"), "cut").collect()
     cuts = [b" ".join(words_of(bytes(r.cut))[1:-1]) for r in cuts]
-    model = ToxicityModel(without_parts(ordinary_dictionary([c for c in cuts if c]), found), toxic)
+    model = ToxicityModel(without_parts(trained_dictionary([c for c in cuts if c]), found), toxic)
 
     saved = _mapped(spark, model, ToxicityModel.saved_bytes, "array<long>")
     checked = sample.filter(aside).select("label", saved(text_bytes("text")).alias("saved")).select(
@@ -181,11 +181,16 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame,
     return model
 
 
-def ordinary_dictionary(cuts: list[bytes]) -> bytes:
-    """What zstandard finds most useful in pieces of ordinary text; all of it if there is little."""
-    if sum(map(len, cuts)) < 20 * DICTIONARY_BYTES:
-        return b" ".join(cuts)[:DICTIONARY_BYTES]
-    return zstandard.train_dictionary(DICTIONARY_BYTES, cuts, k=64, d=6).as_bytes()
+def trained_dictionary(samples: list[bytes]) -> bytes:
+    """What zstandard finds most useful in samples of text, whose parts end in zero bytes.
+
+    If all distinct parts fit into the dictionary there is nothing to choose: it holds them all,
+    the most frequent last.
+    """
+    parts = Counter(b"\0".join(samples).split(b"\0"))
+    if sum(map(len, parts)) + len(parts) <= DICTIONARY_BYTES or sum(map(len, samples)) < 5 * DICTIONARY_BYTES:
+        return b"\0".join(sorted(parts, key=lambda part: (parts[part], part)))
+    return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=64, d=6).as_bytes()
 
 
 def without_parts(ordinary: bytes, passages: list[bytes]) -> bytes:
