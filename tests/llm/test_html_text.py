@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 from html import unescape
 
 from tracewise.llm.html_text import blocks_of, main_text, page_texts, train_main_text_model
@@ -34,7 +35,7 @@ def test_head_without_an_end():
 
 def test_all_names_of_an_element_count():
     block, = blocks_of(f"<div class='{'flex wide ' * 40}' id=comments>First!</div>")
-    assert block.marks == (("in:div", "named:flex", "named:wide", "named:comments"),)
+    assert block.element.marks == ("in:div", "named:flex", "named:wide", "named:comments")
 
 
 def test_layouts_by_hand():
@@ -48,6 +49,24 @@ def test_layouts_by_hand():
     assert train_main_text_model().main_text(html) == f"River rises\n{prose}\n{prose} More rain is expected."
 
 
+def test_names_of_outer_elements_do_not_hide_the_article():
+    prose = "<p>The river rose again this morning, and the old bridge was closed to all traffic until noon.</p>"
+    for html in (f'<body class="with-sidebar comments-open"><article>{prose}</article></body>',
+                 f'<body><div class="site has-header has-footer"><div class="content">{prose}</div></div></body>'):
+        assert train_main_text_model().main_text(html) == prose[3:-4]
+
+
+def test_nested_elements_take_memory_in_proportion():
+    peaks = []
+    for depth in (25_000, 100_000):
+        tracemalloc.start()
+        assert len(blocks_of("<div>x" * depth)) == depth
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 5 * peaks[0]
+    assert isinstance(train_main_text_model().main_text("<div>x" * 100_000), str)
+
+
 def test_odd_rows(spark):
     pages = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (2, "<nav>a</nav>", "x"), (None, "<p>" * 50_000, "x"),
                                    (4, "<article><p>" + "word. " * 300_000, "x")], "page_id int, html string, text string")

@@ -9,6 +9,8 @@ weights of both are learned from labelled pages; Viterbi finds the best labels.
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
 from itertools import chain
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 from tracewise.llm.common import bound_batches, read
 from tracewise.llm.labelled_pages import labelled_page
 
-TRAINING_PAGES = 500
+TRAINING_PAGES = 1500
 
 # Elements that start a new line, by the HTML standard's default style.
 BLOCKS = set("""address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption
@@ -35,6 +37,7 @@ RAW = {"script", "style", "textarea", "title", "iframe"}  # what follows is text
 ENDED_BY = {"p": BLOCKS - {"label", "button", "option"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"},
             "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"},
             "head": {"body"}}
+ENDING = set().union(*ENDED_BY.values())
 SPACE = re.compile(r"\s+")
 # A comment, a tag with its name and attributes, or other markup. Markup may be cut off at the end.
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
@@ -43,11 +46,23 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+
 WORD = re.compile("[a-z]+")
 
 
+# How much less the elements around a block say about it with each step outwards, and how many steps count.
+FADING, REACH = 0.5, 10
+
+
+class Element(NamedTuple):
+    """An open element: its marks (tag and names), the innermost block element there, and what it stands in."""
+
+    marks: tuple[str, ...]
+    block: str | None
+    outer: Element | None
+
+
 class Block(NamedTuple):
-    """A block's text, the marks of the elements it stands in, and how much of it is linked."""
+    """A block's text, the innermost element around it, and how much of it is linked."""
 
     text: str
-    marks: tuple[tuple[str, ...], ...]
+    element: Element | None
     linked: float
 
 
@@ -59,7 +74,8 @@ def blocks_of(html: str) -> list[Block]:
     """
     blocks: list[Block] = []
     tags: list[str] = []
-    marks: list[tuple[str, ...]] = []
+    elements: list[Element] = []
+    unclosed: Counter[str] = Counter()
     parts: list[str] = []
     linked = at = 0
 
@@ -67,7 +83,7 @@ def blocks_of(html: str) -> list[Block]:
         nonlocal linked
         text = SPACE.sub(" ", "".join(parts)).strip()
         if text:
-            blocks.append(Block(text, tuple(marks), min(1.0, linked / len(text))))
+            blocks.append(Block(text, elements[-1] if elements else None, min(1.0, linked / len(text))))
         parts.clear()
         linked = 0
 
@@ -76,7 +92,11 @@ def blocks_of(html: str) -> list[Block]:
         if text:
             text = unescape(text) if "&" in text else text
             parts.append(text)
-            linked += len(text) if "a" in tags else 0
+            linked += len(text) if unclosed["a"] else 0
+
+    def close(last: int) -> None:
+        unclosed.subtract(tags[last:])
+        del tags[last:], elements[last:]
 
     while found := MARKUP.search(html, at):
         add(html[at:found.start()])
@@ -90,33 +110,43 @@ def blocks_of(html: str) -> list[Block]:
         elif name == "br":
             parts.append(" ")
         if closing:
-            if name in tags:
-                last = len(tags) - 1 - tags[::-1].index(name)
-                del tags[last:], marks[last:]
+            if unclosed[name] > 0:
+                close(next(at for at in range(len(tags) - 1, -1, -1) if tags[at] == name))
             continue
         if name in HIDDEN:
             end = re.compile(rf"</{re.escape(name)}(?=[\s/>])[^>]*>", re.I).search(html, at)
             at = end.end() if end else len(html) if name in RAW else at
             continue
-        for last in range(len(tags) - 1, -1, -1):
+        for last in range(len(tags) - 1, -1, -1) if name in ENDING else ():
             if name in ENDED_BY.get(tags[last], ()):
-                del tags[last:], marks[last:]
+                close(last)
                 break
             if tags[last] in BLOCKS:
                 break
         if name not in EMPTY:
             named = " ".join(filter(None, chain(*NAMES.findall(attributes)))) if attributes else ""
+            outer = elements[-1] if elements else None
             tags.append(name)
-            marks.append((f"in:{name}", *(f"named:{w}" for w in dict.fromkeys(WORD.findall(named.lower())))))
+            unclosed[name] += 1
+            elements.append(Element((f"in:{name}", *(f"named:{w}" for w in dict.fromkeys(WORD.findall(named.lower())))),
+                                    name if name in BLOCKS else outer and outer.block, outer))
     add(html[at:])
     end_block()
     return blocks
 
 
-def place_features(marks: tuple[tuple[str, ...], ...]) -> set[str]:
-    """What the elements around a block say about it: tags, names, and the innermost block element."""
-    around = [m[0][3:] for m in marks if m[0][3:] in BLOCKS]
-    return {mark for element in marks for mark in element} | {f"inside:{around[-1] if around else None}"}
+def surroundings(block: Block) -> Iterator[tuple[tuple[str, ...], float]]:
+    """The marks of the elements around a block, the nearest first, and how much they count.
+
+    Names on the outermost elements often tell what else a page has, such as ``has-sidebar``.
+    """
+    element, weight = block.element, 1.0
+    yield (f"inside:{element and element.block}",), weight
+    for _ in range(REACH):
+        if element is None:
+            return
+        yield element.marks, weight
+        element, weight = element.outer, weight * FADING
 
 
 def text_features(block: Block) -> tuple[str, ...]:
@@ -131,16 +161,20 @@ class MainTextModel:
 
     def __init__(self, weights: dict[str, float], steps: np.ndarray) -> None:
         self.weights, self.steps = weights, steps
-        self.places: dict[tuple, float] = {}
+        self.elements: dict[tuple[str, ...], float] = {}
 
     def score(self, block: Block) -> float:
-        """How much speaks for the article; what the place says is remembered."""
-        known, weight = self.places.get(block.marks), self.weights.get
-        if known is None:
-            if len(self.places) > 50_000:
-                self.places.clear()
-            known = self.places[block.marks] = sum(weight(f, 0.0) for f in place_features(block.marks))
-        return known + sum(weight(f, 0.0) for f in text_features(block))
+        """How much speaks for the article; what the marks of an element say is remembered."""
+        weight, known = self.weights.get, self.elements
+        total = sum(weight(f, 0.0) for f in text_features(block))
+        for marks, share in surroundings(block):
+            value = known.get(marks)
+            if value is None:
+                if len(known) > 20_000:
+                    known.clear()
+                value = known[marks] = sum(weight(f, 0.0) for f in marks)
+            total += share * value
+        return total
 
     def labels(self, blocks: list[Block]) -> list[bool]:
         """The likeliest labels of all blocks together (Viterbi)."""
@@ -185,8 +219,12 @@ def train_main_text_model(pages: int = TRAINING_PAGES, epochs: int = 12, rate: f
     for seed in range(pages):
         html, article = labelled_page(seed)
         blocks = blocks_of(html)
-        rows = [[names.setdefault(f, len(names)) for f in (*sorted(place_features(b.marks)), *text_features(b))]
-                for b in blocks]
+        rows = []
+        for block in blocks:
+            features = [(f, share) for marks, share in surroundings(block) for f in marks]
+            features += [(f, 1.0) for f in text_features(block)]
+            rows.append((np.array([names.setdefault(f, len(names)) for f, _ in features]),
+                         np.array([share for _, share in features])))
         examples.append((rows, np.array([b.text in article for b in blocks], float)))
     weights, steps = np.zeros(len(names)), np.zeros((2, 2))
     seen, seen_steps = np.full(len(names), 1e-2), np.full((2, 2), 1e-2)
@@ -194,9 +232,10 @@ def train_main_text_model(pages: int = TRAINING_PAGES, epochs: int = 12, rate: f
     for _ in range(epochs):
         for at in order.permutation(len(examples)):
             rows, truth = examples[at]
-            likely, pairs = _expected(np.array([weights[r].sum() for r in rows]), steps)
+            likely, pairs = _expected(np.array([weights[r] @ share for r, share in rows]), steps)
             slope = -2e-4 * weights
-            np.add.at(slope, np.concatenate(rows), np.repeat(truth - likely, [len(r) for r in rows]))
+            np.add.at(slope, np.concatenate([r for r, _ in rows]),
+                      np.concatenate([share * miss for (_, share), miss in zip(rows, truth - likely)]))
             found = np.zeros((2, 2))
             np.add.at(found, (truth[:-1].astype(int), truth[1:].astype(int)), 1)
             seen += slope ** 2

@@ -37,6 +37,14 @@ def _words(rng: random.Random, low: int, high: int) -> str:
     return " ".join(w + rng.choice(["", "", "", "", "", ",", "."]) for w in made).capitalize()
 
 
+def _site_names(rng: random.Random) -> str:
+    """Class names of an element around a whole page, such as ``site has-sidebar comments-open``."""
+    words = [word for kinds in SURROUNDINGS.values() for kind in kinds for word in kind.split("=")[1:]]
+    return " ".join([rng.choice(["site", "page", "wrapper", "layout", ""]),
+                     *(rng.choice(["has-{}", "with-{}", "no-{}", "{}-open", "{}-left"]).format(rng.choice(words))
+                       for _ in range(rng.randrange(4)))]).strip()
+
+
 def labelled_page(seed: int) -> tuple[str, set[str]]:
     """An HTML page and the texts of the blocks that belong to its article."""
     rng = random.Random(seed)
@@ -80,4 +88,7 @@ def labelled_page(seed: int) -> tuple[str, set[str]]:
         inner = f'<div class="{rng.choice(["wrapper", "page", "container", "layout"])}">{inner}</div>'
     before = [around(k) for k in ("notice", "header", "menu", "advert", "sidebar") if rng.random() < .5]
     after = [around(k) for k in ("share", "comments", "sidebar", "advert", "form", "footer") if rng.random() < .5]
-    return f"<html><body>{''.join(before)}{inner}{''.join(after)}</body></html>", article
+    whole = "".join(before) + inner + "".join(after)
+    for _ in range(rng.randrange(3)):  # their names tell what a page has, not what stands in them
+        whole = f'<div class="{_site_names(rng)}">{whole}</div>'
+    return f'<html><body class="{_site_names(rng)}">{whole}</body></html>', article
