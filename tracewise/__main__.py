@@ -13,7 +13,7 @@ import argparse
 import importlib
 import inspect
 
-from tracewise.plans import admin, detection, evaluation, ingestion, quota, reporting, spend
+from tracewise.plans import admin, detection, evaluation, ingestion, outlook, quota, reporting, spend
 from tracewise.session import build_session
 
 JOBS = {
@@ -66,6 +66,11 @@ JOBS = {
     "recent_eval_runs": evaluation.recent_eval_runs,
     "eval_run": evaluation.eval_run,
     "quota_admission": quota.quota_admission,
+    "store_day_sums": spend.store_day_sums,
+    "spend_change_drivers": outlook.spend_change_drivers,
+    "spend_forecast": outlook.spend_forecast,
+    "response_cache_savings": outlook.response_cache_savings,
+    "score_quality_signals": outlook.score_quality_signals,
 }
 
 
