@@ -28,7 +28,7 @@ from tracewise.llm.common import bound_batches, read
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # What a Python worker remembers between batches: encoded words, twice as many bytes at most, and pairs of tokens.
-WORDS_BYTES, MAX_PAIRS = 24 << 20, 200_000
+WORDS_BYTES, MAX_PAIRS = 64 << 20, 400_000
 WORD_BYTES, CHARACTER_BYTES = 220, 9  # taken by a word itself, and by each of its characters with its token
 TRIE_TEXT = 1_000_000  # characters of text whose new words go into one trie
 
