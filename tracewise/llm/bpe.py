@@ -18,6 +18,7 @@ from array import array
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -27,12 +28,13 @@ from pyspark.sql import functions as F
 from tracewise.llm.common import bound_batches, read
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-# What a Python worker remembers between batches: encoded words, twice as many bytes at most, and pairs of tokens.
-WORDS_BYTES, MAX_PAIRS = 64 << 20, 400_000
+# Bytes of encoded words that a Python worker remembers between batches, twice as many at most.
+WORDS_BYTES = 40 << 20
 WORD_BYTES, CHARACTER_BYTES = 220, 9  # taken by a word itself, and by each of its characters with its token
 TRIE_TEXT = 1_000_000  # characters of text whose new words go into one trie
+NEVER = 1 << 60
 
-SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+SPLIT = regex.compile(r" ?\p{L}++| ?\p{N}++|'(?:[stmd]|re|ve|ll)| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+")
 # Characters whose class depends on the Unicode version; the oldest is U+0558.
 RECENT = regex.compile(r"(?=[՘-\U0010ffff])[\p{L}\p{N}]")
 
@@ -51,26 +53,39 @@ class TrieEncoder:
     """A BPE vocabulary that encodes many words at once and decodes tokens."""
 
     def __init__(self, definition: str) -> None:
-        """``definition``: the text of a ``tokenizers`` file with a byte-level BPE model."""
+        """``definition``: the text of a ``tokenizers`` file with a byte-level BPE model.
+
+        Each merge must make a token of its own from bytes and earlier tokens, as in
+        every trained vocabulary.
+        """
         parsed = json.loads(definition)
         as_byte = byte_characters()
         names = parsed["model"]["vocab"]
-        self.ids = {bytes(map(as_byte.__getitem__, name)): i for name, i in names.items()}
         self.special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
-        self.tokens = {i: token for token, i in self.ids.items()} | {
+        self.tokens = {i: bytes(map(as_byte.__getitem__, name)) for name, i in names.items()} | {
             i: name.encode() for name, i in self.special.items()}
+        # By token: its length, the rank of the merge that makes it (-1: none does) and the merge's two sides.
+        places = max(self.tokens) + 1
+        self.lengths, self.ranks = array("i", [0]) * places, array("i", [-1]) * places
+        self.lefts, self.rights = array("i", [-1]) * places, array("i", [-1]) * places
+        for i, token in self.tokens.items():
+            self.lengths[i] = len(token)
         self.merges = {}
         for rank, (left, right) in enumerate(
                 m.split(" ") if isinstance(m, str) else m for m in parsed["model"]["merges"]):
-            self.merges[names[left], names[right]] = rank, names[left + right]
-        sizes = sorted({len(token) for token in self.ids}, reverse=True)
-        self.sizes = [[size for size in sizes if size <= end] for end in range(sizes[0] + 1)]
+            sides, made = (names[left], names[right]), names[left + right]
+            if self.ranks[made] >= 0 or any(self.ranks[i] < 0 and self.lengths[i] > 1 for i in sides):
+                raise ValueError(f"merge {rank} repeats a token or uses one that no earlier merge makes")
+            self.merges[sides], self.ranks[made] = rank, rank
+            self.lefts[made], self.rights[made] = sides
+        self.endings = ahocorasick.Automaton()
+        for i in names.values():
+            if self.lengths[i] == 1 or self.ranks[i] >= 0 and self._apart(
+                    self.lefts[i], self.rights[i], self.ranks[i]):
+                self.endings.add_word(self.tokens[i].decode("latin-1"), (i, self.lengths[i]))
+        self.endings.make_automaton()
         self.special_split = re.compile(f"({'|'.join(map(re.escape, self.special))})")
         self.definition = definition
-        self._start()
-
-    def _start(self) -> None:
-        self.together: dict[tuple[int, int], bool] = {}
         self.words: dict[str, tuple[int, ...]] = {}
         self.older: dict[str, tuple[int, ...]] = {}
         self.words_bytes = 0
@@ -79,22 +94,22 @@ class TrieEncoder:
     def __reduce__(self):
         return TrieEncoder, (self.definition,)
 
-    def merged(self, word: bytes) -> list[int]:
-        """The tokens of a word by merging pairs in order of rank."""
-        tokens = [self.ids[word[i:i + 1]] for i in range(len(word))]
-        while len(tokens) > 1:
-            rank, at = min((self.merges.get(pair, (1 << 60, 0))[0], i)
-                           for i, pair in enumerate(zip(tokens, tokens[1:])))
-            if rank == 1 << 60:
-                break
-            tokens[at:at + 2] = [self.merges[tokens[at], tokens[at + 1]][1]]
-        return tokens
-
-    def _fits(self, left: int, right: int) -> bool:
-        """Whether BPE keeps two neighbouring tokens as they are; -1 on the left is the word's start."""
-        pair = [right] if left < 0 else [left, right]
-        fits = self.together[left, right] = self.merged(b"".join(self.tokens[t] for t in pair)) == pair
-        return fits
+    def _apart(self, left: int, right: int, until: int = NEVER) -> bool:
+        """Whether no merge of a rank below ``until`` crosses the border between two tokens.
+
+        Takes the merges that made the tokens back, latest first. What then lies on
+        both sides of the border must not have had a merge that came before. Of equal
+        merges the one farther left comes first.
+        """
+        rank_of, ranks = self.merges.get, self.ranks
+        while rank_of((left, right), NEVER) >= until:
+            if ranks[left] > ranks[right]:
+                until, left = ranks[left], self.rights[left]
+            elif ranks[right] >= 0:
+                until, right = ranks[right] + 1, self.lefts[right]
+            else:
+                return True
+        return False
 
     def encode_words(self, words: Iterable[str]) -> dict[str, tuple[int, ...]]:
         """The tokens of distinct words.
@@ -103,24 +118,22 @@ class TrieEncoder:
         what ``last`` holds for the prefix shared with the word before stays.
         """
         found, last, before = {}, [-1], b""
-        token_of, together, sizes, longest = self.ids.get, self.together, self.sizes, len(self.sizes) - 1
+        endings, apart, lengths = self.endings.iter, self._apart, self.lengths
         for word, name in sorted((w.encode(), w) for w in words):
             shared, most = 0, min(len(before), len(word))
             while shared < most and before[shared] == word[shared]:
                 shared += 1
             del last[shared + 1:]
-            for end in range(shared + 1, len(word) + 1):
-                for size in sizes[min(end, longest)]:
-                    token = token_of(word[end - size:end])
-                    if token is not None:
-                        fits = together.get((last[end - size], token))
-                        if fits or fits is None and self._fits(last[end - size], token):
-                            last.append(token)
-                            break
+            for at, (token, length) in endings(word.decode("latin-1")):  # by end, the longest first
+                if at == shared:
+                    left = last[at + 1 - length]
+                    if left < 0 or apart(left, token):
+                        last.append(token)
+                        shared += 1
             tokens, end = [], len(word)
             while end:
                 tokens.append(last[end])
-                end -= len(self.tokens[last[end]])
+                end -= lengths[last[end]]
             found[name], before = tuple(reversed(tokens)), word
         return found
 
@@ -154,8 +167,6 @@ class TrieEncoder:
     def _tokens(self, texts: list[list[str]]) -> Iterator[array]:
         if self.words_bytes > WORDS_BYTES:
             self.older, self.words, self.words_bytes = self.words, {}, 0
-        if len(self.together) > MAX_PAIRS:
-            self.together.clear()
         if not self.words:
             self.words = {name: (i,) for name, i in self.special.items()}
         unknown = set().union(*texts).difference(self.words)
