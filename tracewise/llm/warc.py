@@ -3,7 +3,8 @@
 Every record is a gzip member of its own. A reading task gets a range of bytes,
 looks for the first gzip magic in it whose member really starts with a WARC header,
 and from there reads record after record. It owns the records that start in its
-range, so ranges need to know nothing of each other.
+range, so ranges need to know nothing of each other. Archives of other writers are
+read too if they compress record by record, as the format recommends.
 """
 
 from __future__ import annotations
@@ -27,12 +28,21 @@ MIN_REVISIT_BYTES = 0
 RANGE_BYTES = 32 << 20
 CHUNK = 1 << 15
 MAGIC = b"\x1f\x8b\x08"
-VERSION = b"WARC/1."  # what every record starts with
+VERSION = b"WARC/"  # what every record starts with
 DATE = "1970-01-01T00:00:00Z"  # of records whose crawl time is not known
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 RECORDS = ("record_id string, record_type string, refers_to string, target_uri string, "
-           "payload_bytes long, payload_digest string")
+           "payload_bytes long, payload_digest string, intact boolean")
+ARROW_TYPES = {"payload_bytes": pa.int64(), "intact": pa.bool_(), "payload": pa.binary()}  # others are text
+CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[^\r\n]*\r\n")
+
+
+def storage(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path as Spark writes it, and the path there."""
+    if path.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
 
 
 def record_of(record_id: str, url: str | None, payload: bytes, refers_to: str | None,
@@ -63,7 +73,7 @@ def record_of(record_id: str, url: str | None, payload: bytes, refers_to: str |
 def _write_task(folder: str):
     """Write a partition to one archive. Each attempt has its own file; only finished ones are listed."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = fs.FileSystem.from_uri(folder)
+        store, base = storage(folder)
         store.create_dir(base, recursive=True)
         name, size = f"{uuid.uuid4().hex}.warc.gz", 0
         with store.open_output_stream(f"{base}/{name}", compression=None) as out:
@@ -154,39 +164,92 @@ def records_in(file: pa.NativeFile, start: int, end: int) -> Iterator[bytes]:
             at += max(1, len(chunk) - 2)
 
 
+def header_fields(head: bytes) -> dict[str, str]:
+    """The fields of a WARC or HTTP header by lower-case name; the first of a repeated name counts."""
+    fields = {}
+    for line in re.split(r"\r?\n(?![ \t])", head.decode("utf-8", "replace"))[1:]:
+        name, _, value = line.partition(":")
+        fields.setdefault(name.strip().lower(), value.strip())
+    return fields
+
+
+def unchunked(body: bytes) -> bytes | None:
+    """An HTTP body sent in chunks, put together; None if it is not in chunks or cut off."""
+    parts, at = [], 0
+    while size := CHUNK_SIZE.match(body, at):
+        start, at = size.end(), size.end() + int(size[1], 16)
+        if start == at:
+            return b"".join(parts)
+        if body[at:at + 2] != b"\r\n":
+            return None
+        parts.append(body[start:at])
+        at += 2
+    return None
+
+
+def digests(payload: bytes) -> tuple[str, str]:
+    """SHA-1 in the two ways in which archives write it: base32 and hex, both in upper case."""
+    digest = hashlib.sha1(payload).digest()
+    return base64.b32encode(digest).decode(), digest.hex().upper()
+
+
 def parse_record(record: bytes) -> dict:
-    """Type, ids, address, payload and its digest, which is checked against the payload if there is one."""
+    """What ``read_archives`` returns of a record, with its payload."""
     head, _, block = record.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    http, _, payload = block[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
-    length = int(re.search(rb"Content-Length: (\d+)", http)[1])
-    if fields["WARC-Type"] == "response":
-        if len(payload) != length or base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
-            raise ValueError(f"damaged record {fields['WARC-Record-ID']}")
-    refers = fields.get("WARC-Refers-To")
-    return {"record_id": fields["WARC-Record-ID"].strip("<>"), "record_type": fields["WARC-Type"],
-            "refers_to": refers and refers.strip("<>"), "target_uri": fields.get("WARC-Target-URI"),
-            "payload_bytes": length, "payload_digest": digest,
-            "payload": payload if fields["WARC-Type"] == "response" else None}
+    fields = header_fields(head)
+    length = fields.get("content-length", "")
+    block = block[:int(length)] if length.isdecimal() else block.removesuffix(b"\r\n\r\n")
+    kind = fields.get("warc-type", "").lower()
+    http, stored_payload = {}, block
+    if fields.get("content-type", "").lower().startswith("application/http") or block.startswith(b"HTTP/"):
+        http_head, _, stored_payload = block.partition(b"\r\n\r\n")
+        http = header_fields(http_head)
+    algorithm, _, stated = fields.get("warc-payload-digest", "").upper().partition(":")
+    stated = stated if algorithm == "SHA1" else None
+    if kind == "revisit":
+        length = http.get("content-length", "")
+        payload, size, digest, intact = None, int(length) if length.isdecimal() else None, stated, None
+    else:
+        # Many crawlers keep the header of a body sent in chunks but store the body put together.
+        chunked = "chunked" in http.get("transfer-encoding", "").lower()
+        whole = unchunked(stored_payload) if chunked else None
+        payload = stored_payload if whole is None else whole
+        ways = digests(payload)
+        size, digest = len(payload), ways[0]
+        intact = stated and (stated in ways or whole is not None and stated in digests(stored_payload))
+    refers = fields.get("warc-refers-to")
+    return {"record_id": fields.get("warc-record-id", "").strip("<>"), "record_type": kind,
+            "refers_to": refers and refers.strip("<>"),
+            "target_uri": fields["warc-target-uri"].strip("<>") if "warc-target-uri" in fields else None,
+            "payload_bytes": size, "payload_digest": digest, "intact": intact, "payload": payload}
+
+
+def list_archives(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The files under ``paths`` (folders or patterns) as ``path`` and ``size``; none is opened."""
+    return spark.read.format("binaryFile").load(paths).select("path", F.col("length").alias("size"))
 
 
 def read_archives(archives: DataFrame, with_payload: bool = True,
                   range_bytes: int = RANGE_BYTES) -> DataFrame:
     """The records of archives listed by ``path`` and ``size``, one row each.
 
-    Payloads come as binary and are null for records that refer to another one.
+    Records of all types come back, with the type in lower case. The payload is the body
+    of an HTTP message, put together if it was sent in chunks, or else the record's
+    whole block; it is binary, and null for records that refer to another one. Compressed
+    pages stay compressed. ``payload_digest`` is the SHA-1 of the payload in base32, for
+    a record without payload the stated one. ``intact`` tells whether a stated SHA-1 is
+    that of the payload, and is null where none is stated. Missing header fields give nulls,
+    a missing id or type an empty text.
     Archives are cut into ranges of ``range_bytes``, so a large one is read by many tasks.
     """
     schema = RECORDS + ", payload binary" * with_payload
     names = [field.split()[0] for field in schema.split(", ")]
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fields = pa.schema([(n, pa.int64() if n == "payload_bytes" else pa.binary() if n == "payload"
-                             else pa.string()) for n in names])
+        fields = pa.schema([(n, ARROW_TYPES.get(n, pa.string())) for n in names])
         for batch in batches:
             for path, start, end in zip(*(c.to_pylist() for c in batch.columns)):
-                store, name = fs.FileSystem.from_uri(path)
+                store, name = storage(path)
                 rows, size = [], 0
                 with store.open_input_file(name) as file:
                     for record in records_in(file, start, end):
