@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import uuid
 
 from tracewise.llm.labelled_findings import labelled_finding
 from tracewise.llm.secret_scan import (document_secrets, find_secrets, pattern_spans, secrets, seen_characters,
@@ -39,6 +40,12 @@ def test_network_finds_unseen_secrets():
     assert sum(s for s, t in zip(score, truth) if not t) < 0.06 * (len(truth) - sum(truth))
 
 
+def test_identifiers_are_no_secrets():
+    rng, network = random.Random(15), train_secret_network()
+    texts = [f"request {uuid.UUID(int=rng.getrandbits(128), version=4)} was served" for _ in range(300)]
+    assert sum(bool(spans) for _, spans in find_secrets(texts, network)) < 15
+
+
 def test_pattern_spans_stay_and_others_are_added():
     token = "ghp_" + "aZ3kQ9xLm2Rt7VbN5cYw8PdF4gHj6KsE1uTq"
     text = f"é password=hunter22 then {token} and nothing else"

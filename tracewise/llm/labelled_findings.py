@@ -36,8 +36,19 @@ def secret(rng: random.Random) -> str:
     return _draw(rng, letters, rng.randrange(20, 72)) + "=" * (letters is BASE64 and rng.random() < 0.4)
 
 
+def identifier(rng: random.Random) -> str:
+    """A public identifier or checksum in hex, in groups or behind the name of its kind."""
+    if rng.random() < 0.8:
+        value = "-".join(_draw(rng, HEX, size) for size in (8, 4, 4, 4, 12))
+    else:
+        value = rng.choice(["md5-", "crc_", "etag-", "rev_", "build-"]) + _draw(rng, HEX, rng.randrange(12, 23))
+    return value.upper() if rng.random() < 0.2 else value
+
+
 def harmless(rng: random.Random) -> str:
-    """A long string that is no credential: words, numbers, names, paths, dates or addresses."""
+    """A long string that is no credential: words, numbers, names, paths, dates, addresses or identifiers."""
+    if rng.random() < 0.15:
+        return identifier(rng)
     words = [_word(rng, 2, 9) for _ in range(rng.randrange(3, 9))]
     return rng.choice([
         lambda: "".join(words), lambda: "".join(words).capitalize(), lambda: "".join(words).upper(),
