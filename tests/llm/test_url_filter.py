@@ -6,9 +6,10 @@ import random
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from tracewise.llm.url_filter import (JUDGED_PAGES_SQL, RULES, bloom_filter, judge_urls, judged_pages,
-                                      rule_table)
+                                      possible_rules, rule_table)
 
 
 def plain_verdict(url, rules):
@@ -49,6 +50,13 @@ def test_many_rules(spark):
     assert sorted(map(tuple, got.collect())) == [(i, *plain_verdict(u, rules)) for i, u in urls]
 
 
+def test_urls_without_a_rule_are_spread_over_tasks(spark):
+    urls = spark.range(8000).select("id", F.concat(F.lit("http://a.org/"), F.col("id") % 3).alias("url"))
+    rows = possible_rules(urls, rule_table(spark, RULES), "id", "url")
+    dealt = rows.repartition(8, "form_host", "form_path").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in dealt) == 8000 and max(r["count"] for r in dealt) < 2000
+
+
 def test_filter_is_a_small_array(spark):
     assert len(bloom_filter(rule_table(spark, RULES), 2).first()[0]) == 2
 

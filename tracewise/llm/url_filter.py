@@ -66,17 +66,12 @@ def bloom_filter(rules: DataFrame, blocks: int) -> DataFrame:
         .alias("filter"))
 
 
-def judge_urls(urls: DataFrame, rules: DataFrame, id_col: str, url_col: str,
-               unlisted: str = UNLISTED) -> DataFrame:
-    """The longest rule that fits each URL, and its verdict.
+def possible_rules(urls: DataFrame, rules: DataFrame, id_col: str, url_col: str) -> DataFrame:
+    """The shortened forms of each URL that the Bloom filter takes for rules, by place ``at``.
 
-    ``rules`` has ``host``, ``path`` and ``verdict``; of rules that differ only in
-    the verdict, blocking wins. Returns one row per input row: ``id``, ``host``,
-    ``path``, ``rule`` (host and path, or null) and ``verdict`` (``unlisted`` without
-    a rule). Null URLs have an empty host and path and fit no rule.
+    Each row also comes once with place 0 and a key of its own that is no rule, so that URLs
+    without a rule are kept and spread evenly when they are joined with the rules.
     """
-    rules = rules.select(F.translate("host", UPPER, LOWER).alias("host"), "path", "verdict").filter(
-        F.col("host").isNotNull() & F.col("path").isNotNull())
     n_rules = rules.count()
     blocks = 1
     while blocks * 64 < n_rules * BITS_PER_RULE and blocks < MAX_BLOCKS:
@@ -89,14 +84,29 @@ def judge_urls(urls: DataFrame, rules: DataFrame, id_col: str, url_col: str,
     forms = [F.when((F.size(F.split("host", r"\.")) >= labels) & (F.char_length("path") >= length), F.struct(
         F.substring_index("host", ".", -labels).alias("form_host"),
         F.substring("path", 1, length).alias("form_path"))) for labels, length in sorted(shapes)]
-    # Form 0 is none: it stands for the URL itself and passes the filter.
-    none = F.lit(None).cast("struct<form_host: string, form_path: string>")
-    shortened = parted.select("id", "host", "path", F.posexplode(F.array(none, *forms)).alias("at", "form"))
+    # No host holds a slash.
+    own = F.struct(F.concat(F.lit("/"), F.xxhash64("id", "host", "path").cast("string")).alias("form_host"),
+                   F.lit("").alias("form_path"))
+    shortened = parted.select("id", "host", "path", F.posexplode(F.array(own, *forms)).alias("at", "form"))
     block, bits = _place(F.concat("form.form_host", "form.form_path"), blocks)
     bloom = bloom_filter(rules, blocks).scalar()
-    possible = shortened.filter((F.col("at") == 0) | (
+    return shortened.filter((F.col("at") == 0) | (
         F.get(bloom, block.cast("int")).bitwiseAND(bits) == bits)).select("id", "host", "path", "at", "form.*")
 
+
+def judge_urls(urls: DataFrame, rules: DataFrame, id_col: str, url_col: str,
+               unlisted: str = UNLISTED) -> DataFrame:
+    """The longest rule that fits each URL, and its verdict.
+
+    ``rules`` has ``host``, ``path`` and ``verdict``; of rules that differ only in
+    the verdict, blocking wins. Returns one row per input row: ``id``, ``host``,
+    ``path``, ``rule`` (host and path, or null) and ``verdict`` (``unlisted`` without
+    a rule). Null URLs have an empty host and path and fit no rule.
+    """
+    rules = rules.select(F.translate("host", UPPER, LOWER).alias("host"), "path", "verdict").filter(
+        ~F.contains("host", F.lit("/")) & F.col("path").isNotNull())
+    possible = possible_rules(urls, rules, id_col, url_col)
+
     # Length of the rule, then of its host, then the verdict, in one number: its maximum names the
     # rule, as the URL itself holds the rule's text. Numbers are aggregated without sorting.
     exact = rules.groupBy(F.col("host").alias("form_host"), F.col("path").alias("form_path")).agg(
