@@ -204,6 +204,15 @@ def test_a_second_export_keeps_the_first_and_busy_days_are_split(spark, tables,
     assert files.agg({"count": "max"}).first()[0] > 2
 
 
+def test_no_task_of_a_load_gets_more_than_its_share(spark, tables, tmp_path):
+    traces, path = read_table(spark, tables, "traces"), str(tmp_path / "loaded")
+    ingestion.load_traces(traces, path, rows_per_file=100)
+    loaded = read_version(spark, path, ingestion.LOADED_SCHEMA)
+    tasks = loaded.selectExpr("regexp_extract(input_file_name(), 'part-([0-9]+)', 1) AS task").groupBy("task").count()
+    assert tasks.agg({"count": "max"}).first()[0] < 250
+    assert loaded.count() == traces.select("id").distinct().count()
+
+
 def test_a_repeated_purge_leaves_no_purged_call(spark, tables, tmp_path):
     from tracewise.plans.admin import retention_purge
 

@@ -122,7 +122,7 @@ def quarantine_trace_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("seq", "received_at", "body", "reason")
 
 
-def load_traces(traces: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
+def load_traces(traces: DataFrame, path: str, rows_per_file: int = 200_000) -> None:
     """Add exported trace history to a day-partitioned traces table.
 
     One row per id (repeated rows are identical copies), so jobs reading the
@@ -133,19 +133,18 @@ def load_traces(traces: DataFrame, path: str, rows_per_file: int = 1_000_000) ->
     at once, as a new version of the table (see :mod:`tracewise.sources.versions`,
     which also reads it); a job that fails at any point leaves the table as it was.
 
-    A count per day, which reads only the times, sets how many files a day is
-    spread over. Prompts and responses are then shuffled once, and copies meet there.
+    Calls are dealt out by day, then id, in shares of about ``rows_per_file``, where copies
+    meet. A task holds one share in memory, however many calls there are and however they
+    spread over the days.
     """
     calls = with_ts_date(traces)
-    days = calls.groupBy(F.col("ts_date").alias("day")).agg(
-        F.ceil(F.count(F.lit(1)) / rows_per_file).alias("files"))
-    spread = calls.join(days, calls["ts_date"].eqNullSafe(days["day"])).withColumn(
-        "file", F.pmod(F.xxhash64("id"), F.col("files")))
-    new = one_per_id(spread.repartition("ts_date", "file").select(*calls.columns, "file")).drop("file")
+    shares = max(1, -(-calls.count() // rows_per_file))
+    new = one_per_id(calls.repartitionByRange(shares, "ts_date", "id"))
     spark = traces.sparkSession
     version, folders = versions.day_folders(spark, path)
     if folders:
         stored = versions.read_folders(spark, path, folders, LOADED_SCHEMA)
+        days = calls.select(F.col("ts_date").alias("day")).distinct()
         held = stored.join(days, stored["ts_date"].eqNullSafe(days["day"]), "left_semi").select("id")
         new = new.join(held, "id", "left_anti").select(*calls.columns)
     added = versions.add_files(new, path)
