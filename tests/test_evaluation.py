@@ -183,6 +183,25 @@ def test_no_task_is_both_a_result_and_a_failure(spark, tmp_path):
     assert (stored_results(spark, out).count(), stored_failures(spark, out).count()) == (1, 0)
 
 
+def test_a_run_is_stored_in_one_file_whatever_the_number_of_tasks(spark, tmp_path):
+    results = spark.range(200).repartition(5).selectExpr(
+        "id % 4 AS run_id", "'m' AS model", "CAST(id AS int) AS prompt_idx", "'x' AS response", "1 AS latency_ms",
+        "CAST(1 AS decimal(10,6)) AS cost_usd", "1 AS prompt_tokens", "1 AS completion_tokens",
+        "CAST(NULL AS decimal(4,3)) AS quality_score", "CAST(NULL AS string) AS judge_rationale")
+    failures = spark.createDataFrame([], "run_id bigint, prompt_idx int, model string, reason string")
+    store_results(spark.createDataFrame([(n, "running") for n in range(4)], "id bigint, status string"),
+                  results, failures, str(tmp_path))
+    stored = stored_results(spark, str(tmp_path))
+    assert (stored.count(), len(stored.inputFiles())) == (200, 4)
+
+
+def test_calls_made_in_blocks_give_the_same_board(spark, tables, tmp_path):
+    boards = [sorted(map(tuple, run_model_evaluation(spark, tables, FlakyClient, out_dir=f"{tmp_path}/{size}",
+                                                     calls_per_write=size).drop("avg_latency").collect()))
+              for size in (60, 10_000)]
+    assert boards[0] == boards[1] != []
+
+
 def test_registering_again_keeps_runs(spark, tables, tmp_path):
     first = {r.request_id: r.id for r in register_eval_runs(spark, tables, str(tmp_path)).collect()}
     assert {r.request_id: r.id for r in register_eval_runs(spark, tables, str(tmp_path)).collect()} == first
