@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+from itertools import product
 
 import pytest
 from tokenizers import Tokenizer
@@ -66,3 +67,10 @@ def test_memory_of_words_is_bounded_by_bytes(library, monkeypatch):
         assert tokens.tolist() == library.encode(text, add_special_tokens=False).ids
         held = sum(map(len, [*encoder.words, *encoder.older]))
         assert held * bpe.CHARACTER_BYTES < 2 * 50_000 + 3 * 3_000 * bpe.CHARACTER_BYTES
+
+
+def test_ascii_text_is_split_as_any_text():
+    marks = ["a", "Z", "7", " ", "\t", "\n", "\x1c", "\x00", "'", "s", "ll", "_", "."]
+    for parts in product(marks, repeat=4):
+        text = "".join(parts)
+        assert bpe.ASCII_SPLIT.findall(text) == bpe.SPLIT.findall(text), repr(text)

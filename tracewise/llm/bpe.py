@@ -35,8 +35,12 @@ TRIE_TEXT = 1_000_000  # characters of text whose new words go into one trie
 NEVER = 1 << 60
 
 SPLIT = regex.compile(r" ?\p{L}++| ?\p{N}++|'(?:[stmd]|re|ve|ll)| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+")
+# The same for ASCII text, in which there are few letters, digits and spaces to tell apart.
+ASCII_SPLIT = re.compile(r" ?[A-Za-z]++| ?[0-9]++|'(?:[stmd]|re|ve|ll)| ?[^\t-\r A-Za-z0-9]++"
+                         r"|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+")
 # Characters whose class depends on the Unicode version; the oldest is U+0558.
 RECENT = regex.compile(r"(?=[՘-\U0010ffff])[\p{L}\p{N}]")
+MAYBE_RECENT = re.compile(r"[՘-\U0010ffff]")  # found faster, and rare in most texts
 
 
 def byte_characters() -> dict[str, int]:
@@ -146,7 +150,9 @@ class TrieEncoder:
         return self._pieces(text)
 
     def _pieces(self, text: str) -> list[str]:
-        if text.isascii() or not RECENT.search(text):
+        if text.isascii():
+            return ASCII_SPLIT.findall(text)
+        if not MAYBE_RECENT.search(text) or not RECENT.search(text):
             return SPLIT.findall(text)
         if self.splitter is None:
             from tokenizers.pre_tokenizers import ByteLevel
