@@ -86,6 +86,28 @@ def test_error_bursts_and_rollup_survive_restart(spark, tmp_path):
                                                      .toPandas())
 
 
+def test_streams_use_no_more_partitions_than_cores(spark, tmp_path):
+    landing, ck, key = str(tmp_path / "landing"), str(tmp_path / "ck"), "spark.sql.shuffle.partitions"
+    os.makedirs(landing)
+    slow = [trace(900 + i, T0) | {"latency_ms": 5000} for i in range(20)]
+    land(spark, batches()[0] + slow, TRACES, landing, 0)
+    baseline = A.latency_moments(spark.createDataFrame(batches()[0], TRACES), days=30)
+    given = spark.conf.get(key)
+    spark.conf.set(key, 30)
+    try:
+        for query in jobs.start_detection(lambda: jobs.read_stream(spark, landing, TRACES), baseline,
+                                          str(tmp_path / "findings"), ck):
+            query.awaitTermination()
+        assert spark.conf.get(key) == "30"
+    finally:
+        spark.conf.set(key, given)
+    cores = spark.sparkContext.defaultParallelism
+    for name in ("clusters", "bursts"):
+        assert len([n for n in os.listdir(f"{ck}/{name}/state/0") if n.isdigit()]) == cores
+    spikes = tmp_path / "findings" / "detector=spikes"
+    assert 0 < len(list(spikes.rglob("*.parquet"))) <= cores
+
+
 def quota_rounds(spark, tmp_path, rows, lateness):
     """Land request rows in four files and the end marker, with a restart after each; returns the decisions."""
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
